@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import (
@@ -32,25 +32,43 @@ def exclude_zoning(tax: DataFrame, excluded: Sequence[str] = EXCLUDED_ZONING) ->
     return tax.where(kept_zoning("zoning_classification", excluded))
 
 
+def rate_lookup(rates: DataFrame, years: Sequence[int]) -> tuple[list[int], Column]:
+    """Years that have a rate row, and an expression mapping ``report_year`` to its rate.
+
+    ``rates`` holds one row per year, so the listed years' rows (checked to be
+    at most one per year) are read once and applied as constants, the way a
+    fitted model's coefficients are: the assessments are neither joined nor
+    shuffled for them.
+    """
+    wanted = sorted(set(years))
+    rows = (rates.where(F.col("year").isin(wanted)).select("year", "inflation_rate")
+            .limit(len(wanted) + 1).collect())
+    found = [int(r["year"]) for r in rows]
+    if len(found) != len(set(found)):
+        raise ValueError("the rate table must hold at most one row per year")
+    expr = F.lit(None).cast("double")
+    for r in rows:
+        rate = None if r["inflation_rate"] is None else float(r["inflation_rate"])
+        expr = F.when(F.col("report_year") == int(r["year"]), F.lit(rate).cast("double")).otherwise(expr)
+    return sorted(found), expr
+
+
 def rated_assessments(tax: DataFrame, rates: DataFrame, years: Sequence[int],
                       excluded: Sequence[str] = EXCLUDED_ZONING) -> DataFrame:
     """Kept assessments of ``years`` whose year has a rate, with their totals.
 
     Columns: ``pid``, ``report_year``, ``total``, ``previous_total``,
-    ``inflation_rate`` and the anchor attributes.  ``rates`` has one row per
-    year (at most ``len(years)`` rows), so it is broadcast.
+    ``inflation_rate`` and the anchor attributes.  A year without a rate row
+    contributes no rows.
     """
-    kept = exclude_zoning(tax, excluded).where(F.col("report_year").isin(list(years)))
-    year_rates = F.broadcast(
-        rates.where(F.col("year").isin(list(years))).select(
-            F.col("year").alias("report_year"), "inflation_rate")
-    )
-    return kept.join(year_rates, "report_year", "inner").select(
+    rated_years, rate = rate_lookup(rates, years)
+    kept = exclude_zoning(tax, excluded).where(F.col("report_year").isin(rated_years))
+    return kept.select(
         "pid",
         "report_year",
         total_value().alias("total"),
         previous_total().alias("previous_total"),
-        "inflation_rate",
+        rate.alias("inflation_rate"),
         *ANCHOR_ATTRIBUTES,
     )
 

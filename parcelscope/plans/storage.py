@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -28,6 +29,11 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir(dir) checkpoints under dir/<application uuid>.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no folder configured: use a fresh
+        # scratch folder for this session only.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parcelscope-"))
+        return shared_root(spark)
     raise RuntimeError(
         "no shared output folder: set spark.checkpoint.dir (or spark.parcelscope.outputDir)")
 
@@ -59,3 +65,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used where a job reads the same intermediate table several times; the
+    checkpoint is reliable storage, so a lost executor does not force the
+    intermediate table to be recomputed from the raw inputs.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
