@@ -38,8 +38,8 @@ def rebase_index(annual: DataFrame, base_year: int = 2019, year: str = "year",
     rebased = annual.select(year, level, base.alias("_base"))
     return rebased.where(F.col(year) != base_year).select(
         F.col(year),
-        F.try_divide((F.col(level) - F.col("_base")) * 100.0,
-                     F.when(F.col("_base") != 0, F.col("_base"))).alias(out),
+        (F.try_divide(F.col(level) - F.col("_base"), F.when(F.col("_base") != 0, F.col("_base")))
+         * 100.0).alias(out),
     )
 
 
