@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV settings for files read outside the cluster: RFC 4180 quoting (quotes
@@ -26,10 +27,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Marks a quoted empty field while reading, so '' and NULL stay apart.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with the given column types."""
-    options = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
-    return spark.read.schema(schema).options(**options).csv(path)
+    """Read CSV written by :func:`write_csv` back with the given column types.
+
+    An unquoted empty field is NULL and a quoted empty field is ''.
+    """
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine="true", mode="FAILFAST")
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def replace_partition(df: DataFrame, path: str, column: str) -> None:
