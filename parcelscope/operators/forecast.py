@@ -23,11 +23,14 @@ LAGS = ("lag_4", "lag_3", "lag_2", "lag_1")
 FEATURE_COLUMNS = (*LAGS, "year_built", "fsa")
 
 # Forest settings: 100 trees with seed 50 as in the study; depth and split
-# search (bins per continuous feature) are recorded in the saved model.
+# search (bins per continuous feature) are recorded in the saved model.  Node
+# statistics of many nodes are gathered per pass over the data (aggregation
+# memory) and each row's node is cached, which keeps the passes few.
 NUM_TREES = 100
 SEED = 50
-MAX_DEPTH = 10
-MAX_BINS = 64
+MAX_DEPTH = 8
+MAX_BINS = 32
+AGGREGATION_MB = 1024
 SPLIT_SEED = 50
 TRAIN_SHARE = 0.75
 
@@ -74,7 +77,8 @@ def forest_pipeline(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
     forest = RandomForestRegressor(featuresCol="features", labelCol="label",
                                    predictionCol="prediction", numTrees=num_trees, seed=seed,
                                    maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all")
+                                   featureSubsetStrategy="all",
+                                   maxMemoryInMB=AGGREGATION_MB, cacheNodeIds=True)
     return Pipeline(stages=[area_key, indexer, encoder, assembler, forest])
 
 
