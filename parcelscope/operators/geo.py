@@ -126,29 +126,33 @@ def station_sites(stations: DataFrame) -> DataFrame:
         "station_id", F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
 
 
-def _inline_sites(stations: DataFrame, limit: int) -> Column:
-    rows = station_sites(stations).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"{len(rows)}+ stations exceed the inline limit of {limit}; raise the limit "
-            "or pre-filter the station list")
+def _inline_sites(rows: list) -> Column:
+    """The station rows as a constant array of ``(lat, lon, station_id)`` structs."""
+    if not rows:
+        return F.array().cast("array<struct<lat:double,lon:double,station_id:bigint>>")
     return F.array(*[
         F.struct(F.lit(float(r["lat"])).alias("lat"), F.lit(float(r["lon"])).alias("lon"),
                  F.lit(int(r["station_id"])).cast("bigint").alias("station_id"))
         for r in sorted(rows, key=lambda r: r["station_id"])
-    ]) if rows else F.array().cast("array<struct<lat:double,lon:double,station_id:bigint>>")
+    ])
 
 
 def nearest_station(points: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon",
-                    max_inline: int = MAX_INLINE_STATIONS) -> DataFrame:
+                    max_inline: int = MAX_INLINE_STATIONS, cell: float = 0.01) -> DataFrame:
     """Add ``station_id`` and ``distance`` of the nearest station to every row.
 
     Distance is planar in plain degrees; NULL coordinates give NULL.  Ties go to
-    the smallest station id.
+    the smallest station id.  A station list of at most ``max_inline`` stations
+    (checked by reading at most ``max_inline + 1`` of them) is inlined into the
+    plan as constants; a longer list is searched with a grid join instead
+    (:func:`nearest_site_grid`), so it is never broadcast.
     """
-    sites = _inline_sites(stations, max_inline)
+    sites = station_sites(stations)
+    rows = sites.limit(max_inline + 1).collect()
+    if len(rows) > max_inline:
+        return nearest_site_grid(points, sites, lat, lon, cell)
     la, lo = F.col(lat), F.col(lon)
-    candidates = F.transform(sites, lambda s: F.struct(
+    candidates = F.transform(_inline_sites(rows), lambda s: F.struct(
         planar_distance(la, lo, s["lat"], s["lon"]).alias("distance"),
         s["station_id"].alias("station_id")))
     best = F.when(la.isNotNull() & lo.isNotNull(), F.array_min(candidates))
@@ -156,6 +160,61 @@ def nearest_station(points: DataFrame, stations: DataFrame, lat: str = "lat", lo
                          best["distance"].alias("distance"))
 
 
+def nearest_site_grid(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
+                      cell: float = 0.01, growth: int = 4, max_levels: int = 12) -> DataFrame:
+    """Exact nearest site by a grid join, for site lists too long to inline.
+
+    Sites are bucketed into square cells.  Each point looks at the 3 x 3 cells
+    around its own; if the best site found is nearer than one cell side, no
+    site outside those cells can be as near, and the point is done.  Points not
+    done yet try again with cells ``growth`` times larger, until the cells
+    cover every site.  Each round is an equi-join on the cell key plus a
+    grouped minimum, and points are checkpointed between rounds.
+    """
+    spark = points.sparkSession
+    extent = sites.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+    keyed = points.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    la, lo = F.col(lat), F.col(lon)
+    located = keyed.where(la.isNotNull() & lo.isNotNull()).select("_row", la.alias("_lat"), lo.alias("_lon"))
+    best_parts = []
+    pending = located
+    if extent[0] is not None:
+        span = max(extent[1] - extent[0], extent[3] - extent[2], cell)
+        size = cell
+        for _ in range(max_levels):
+            last = size >= span
+            site_cells = sites.select(
+                "station_id", F.col("lat").alias("_slat"), F.col("lon").alias("_slon"),
+                F.floor(F.col("lat") / size).alias("_cx"), F.floor(F.col("lon") / size).alias("_cy"))
+            around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                               for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+            probes = pending.select(
+                "_row", "_lat", "_lon", F.inline(around)).select(
+                "_row", "_lat", "_lon",
+                (F.floor(F.col("_lat") / size) + F.col("dx")).alias("_cx"),
+                (F.floor(F.col("_lon") / size) + F.col("dy")).alias("_cy"))
+            found = probes.join(site_cells, ["_cx", "_cy"], "inner").groupBy("_row").agg(
+                F.min(F.struct(
+                    planar_distance(F.col("_lat"), F.col("_lon"), F.col("_slat"), F.col("_slon"))
+                    .alias("distance"), F.col("station_id"))).alias("_best"))
+            settled = found if last else found.where(F.col("_best.distance") < size)
+            settled = settled.checkpoint()
+            best_parts.append(settled)
+            if last:
+                break
+            pending = pending.join(settled.select("_row"), "_row", "left_anti").checkpoint()
+            if pending.isEmpty():
+                break
+            size *= growth
+    schema = "_row bigint, _best struct<distance:double,station_id:bigint>"
+    best = spark.createDataFrame([], schema)
+    for part in best_parts:
+        best = best.unionByName(part)
+    joined = keyed.join(best, "_row", "left")
+    return joined.select(*points.columns, F.col("_best.station_id").alias("station_id"),
+                         F.col("_best.distance").alias("distance"))
+
+
 def repeated_addresses(register: DataFrame) -> DataFrame:
     """Register addresses held by more than one site, with their spread in degrees."""
     counts = register.groupBy("civic_number", "street_name").agg(

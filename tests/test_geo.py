@@ -116,3 +116,19 @@ def test_hash_sample_equals_sorted_prefix(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
     everything = hash_sample(df, 5000, 1, ["pid", "year"], ["pid", "year", "carried_price"])
     assert everything.count() == 3000
+
+
+def test_grid_search_matches_inline_search(spark):
+    rnd = random.Random(21)
+    sites = [(i, "s", "l", rnd.uniform(49.0, 49.5), rnd.uniform(-124.0, -123.0)) for i in range(60)]
+    sites += [(60, "s", "l", sites[0][3], sites[0][4])]  # same place as station 0: tie
+    stations = spark.createDataFrame(sites, STATIONS)
+    pts = [(str(i), rnd.uniform(48.0, 50.0), rnd.uniform(-125.0, -122.0)) for i in range(300)]
+    pts += [("none", None, 1.0), ("at0", sites[0][3], sites[0][4])]
+    points = spark.createDataFrame(pts, "pid string, lat double, lon double")
+    inline = {r["pid"]: (r["station_id"], r["distance"])
+              for r in nearest_station(points, stations).collect()}
+    grid = {r["pid"]: (r["station_id"], r["distance"])
+            for r in nearest_station(points, stations, max_inline=10, cell=0.005).collect()}
+    assert grid == inline
+    assert grid["at0"] == (0, 0.0) and grid["none"] == (None, None)
