@@ -117,3 +117,14 @@ def r2_score(scored: DataFrame, label: str = "label", prediction: str = "predict
     )
     sst = F.col("_var") * F.col("_n")
     return agg.select(F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst).alias("r2"))
+
+
+def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
+    """``(input name, importance)`` per model input: the lags, year built and each area."""
+    indexer = model.stages[1]
+    areas = [label.split(":", 1)[1] for label in indexer.labels]
+    weights = model.stages[-1].featureImportances.toArray()
+    names = [*LAGS, "year_built", *[f"fsa={a}" for a in areas]]
+    # Indicator slots past the vocabulary hold areas unseen in training.
+    names += ["fsa=<unseen>"] * (len(weights) - len(names))
+    return [(names[i], float(w)) for i, w in enumerate(weights)]

@@ -106,3 +106,32 @@ def approx_distinct_by_area(tax: DataFrame, rsd: float = 0.02) -> DataFrame:
     rows = tax.where(F.col("pid").isNotNull() & F.col("property_postal_code").isNotNull())
     return rows.groupBy("report_year", postal_prefix().alias("fsa")).agg(
         F.approx_count_distinct("pid", rsd).alias("properties"))
+
+
+def neighbourhood_report(tax: DataFrame) -> DataFrame:
+    """Per report year and neighbourhood code of the kept assessments: rows with a
+    total, mean total and exact median total."""
+    from parcelscope.operators.quantiles import exact_median
+    from parcelscope.operators.stats import combine_rows
+
+    keys = ["report_year", "neighbourhood_code"]
+    rows = exclude_zoning(tax).select(*keys, total_value().alias("total")).where(
+        F.col("total").isNotNull())
+    moments = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("total").alias("avg_total"))
+    med = exact_median(rows, keys, "total", out="median_total")
+    return combine_rows([moments, med], keys).select(*keys, "n", "avg_total", "median_total")
+
+
+def land_share_by_area(tax: DataFrame) -> DataFrame:
+    """Per report year and postal area: the land value's share of the summed total
+    over kept assessments with both values present."""
+    land, building = F.col("current_land_value"), F.col("current_improvement_value")
+    rows = exclude_zoning(tax).where(
+        F.col("property_postal_code").isNotNull() & land.isNotNull() & building.isNotNull())
+    sums = rows.groupBy("report_year", postal_prefix().alias("fsa")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(land.cast("double")).alias("_land"),
+        F.sum((land + building).cast("double")).alias("_total"))
+    return sums.select("report_year", "fsa", "n",
+                       F.try_divide(F.col("_land"), F.when(F.col("_total") != 0, F.col("_total")))
+                       .alias("land_share"))

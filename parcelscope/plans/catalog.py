@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
     "actual_price_trend": valuation.actual_price_trend,
     "actual_price_trend_by_area": valuation.actual_price_trend_by_area,
     "year_built_price_trend": valuation.year_built_price_trend,
+    "neighbourhood_value_report": valuation.neighbourhood_value_report,
+    "land_share_by_area": valuation.land_share_by_area,
     # Locating properties and transit distance
     "ingest_address_register": location.ingest_address_register,
     "ingest_transit_stations": location.ingest_transit_stations,
@@ -77,6 +79,7 @@ JOBS: dict[str, Job] = {
     "holdout_predictions": forecast.holdout_predictions,
     "prediction_summary": forecast.prediction_summary,
     "prediction_error_by_area": forecast.prediction_error_by_area,
+    "forest_feature_importance": forecast.forest_feature_importance,
     # Streaming
     "stream_ingest_tax_report": streams.stream_ingest_tax_report,
     "stream_area_averages": streams.stream_area_averages,

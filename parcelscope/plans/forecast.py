@@ -118,3 +118,9 @@ def prediction_error_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(miss)).alias("mae"),
         F.avg(miss).alias("bias"))
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each model input in the fitted forest (summing to 1)."""
+    model = forest_model(spark, data_dir)
+    return spark.createDataFrame(M.feature_importances(model), "feature string, importance double")

@@ -480,6 +480,29 @@ SELECT pid, fsa, price_2023, carried_2023, price_2023 - carried_2023 AS gap,
 FROM panel"""
 
 
+NEIGHBOURHOOD_VALUE_REPORT_SQL = f"""
+SELECT report_year, neighbourhood_code, count(*) AS n,
+       avg(current_land_value + current_improvement_value) AS avg_total,
+       median(current_land_value + current_improvement_value) AS median_total
+FROM tax_report
+WHERE zoning_classification IS NOT NULL AND zoning_classification NOT IN {EXCLUDED}
+  AND current_land_value + current_improvement_value IS NOT NULL
+GROUP BY 1, 2"""
+
+LAND_SHARE_BY_AREA_SQL = f"""
+WITH s AS (
+  SELECT report_year, substr(property_postal_code, 1, 3) AS fsa, count(*) AS n,
+         sum(CAST(current_land_value AS DOUBLE)) AS land,
+         sum(CAST(current_land_value + current_improvement_value AS DOUBLE)) AS total
+  FROM tax_report
+  WHERE zoning_classification IS NOT NULL AND zoning_classification NOT IN {EXCLUDED}
+    AND property_postal_code IS NOT NULL AND current_land_value IS NOT NULL
+    AND current_improvement_value IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT report_year, fsa, n, CASE WHEN total = 0 THEN NULL ELSE land / total END AS land_share FROM s"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     return {
@@ -533,4 +556,6 @@ def oracle_queries() -> dict[str, str]:
         "panel_gap_counts": PANEL_GAP_COUNTS_SQL,
         "yearly_value_change": YEARLY_VALUE_CHANGE_SQL,
         "carried_vs_actual_2023": CARRIED_VS_ACTUAL_2023_SQL,
+        "neighbourhood_value_report": NEIGHBOURHOOD_VALUE_REPORT_SQL,
+        "land_share_by_area": LAND_SHARE_BY_AREA_SQL,
     }

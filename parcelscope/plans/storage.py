@@ -2,8 +2,9 @@
 
 Outputs live under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``), in a
-subfolder per input delivery, so reruns over the same inputs find earlier
-outputs and different deliveries never overwrite each other.
+subfolder per library version and input delivery, so reruns over the same
+inputs find earlier outputs and different deliveries never overwrite each
+other.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from parcelscope import __version__
+
 OUTPUT_CONF = "spark.parcelscope.outputDir"
 
 
@@ -46,7 +49,12 @@ def delivery_tag(data_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{shared_root(spark)}/parcelscope/{delivery_tag(data_dir)}/{name}"
+    """Folder of output ``name`` for one delivery, under this library version.
+
+    The version keeps stored models, stream checkpoints and study manifests of
+    an older release from being picked up by a newer one.
+    """
+    return f"{shared_root(spark)}/parcelscope-{__version__}/{delivery_tag(data_dir)}/{name}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -160,3 +160,13 @@ def carried_vs_actual_2023(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fsa_of(df: DataFrame, code: str = "property_postal_code") -> DataFrame:
     return df.withColumn("fsa", postal_prefix(code))
+
+
+def neighbourhood_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report year and neighbourhood: kept assessments, mean and exact median total."""
+    return R.neighbourhood_report(Inputs(spark, data_dir).tax_report())
+
+
+def land_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report year and postal area: the share of land in the assessed total."""
+    return R.land_share_by_area(Inputs(spark, data_dir).tax_report())
