@@ -36,3 +36,24 @@ def test_reloading_a_year_leaves_other_years(spark):
     assert norm_rows(first.collect()) == delivered
     again = ingest.load_report_year(spark, data_dir, 2021)
     assert norm_rows(again.collect()) == delivered
+
+
+def test_text_delivery_binds_by_position(spark, scratch_dir):
+    import os
+
+    folder = f"{scratch_dir}/delivery"
+    os.makedirs(f"{folder}/tax_report.csv")
+    header = ";".join(f"COLUMN_{i}" for i in range(29))
+    good = ["001-002-003", "LAND", "000123456789", "42", "RS-1", "One-Family Dwelling", "1", "P1",
+            "", "DL", "10", "12", "MAIN ST", "V5K 0A1", "LOT 1", "", "", "", "", "1000", "200",
+            "2023", "900", "150", "1990", "", "55", "007", "2023"]
+    bad = list(good)
+    bad[26] = "1234.56"  # a tax levy that is not a whole number: the cell becomes NULL
+    bad[0] = "001-002-004"
+    with open(f"{folder}/tax_report.csv/part-0.csv", "w", encoding="utf-8") as out:
+        out.write(header + "\n" + ";".join(good) + "\n" + ";".join(bad) + "\n")
+    rows = Inputs(spark, folder, fmt="csv").tax_report().orderBy("pid").collect()
+    assert [r["pid"] for r in rows] == ["001-002-003", "001-002-004"]
+    assert rows[0]["folio"] == "000123456789" and rows[0]["land_coordinate"] == 42
+    assert rows[0]["tax_levy"] == 55 and rows[1]["tax_levy"] is None
+    assert rows[1]["report_year"] == 2023 and rows[1]["current_improvement_value"] == 200
