@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parcelscope.operators import forecast as M
 from parcelscope.operators import stats as S
@@ -35,19 +34,19 @@ def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(spark, data_dir).select("pid", "is_train")
 
 
-def _load(path: str) -> PipelineModel | None:
+def load_model(path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None when there is none or it is unreadable
+    (for instance a save that was cut short)."""
     try:
         return PipelineModel.load(path)
-    except (AnalysisException, Exception) as err:
-        if "does not exist" in str(err) or "PATH_NOT_FOUND" in str(err) or "InvalidInputException" in str(err):
-            return None
-        raise
+    except Exception:
+        return None
 
 
 def forest_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
     """The saved forest for this delivery, fitted and saved on first use."""
     path = output_path(spark, data_dir, MODEL_NAME)
-    model = _load(path)
+    model = load_model(path)
     if model is None:
         rows = rows if rows is not None else materialize(model_rows(spark, data_dir))
         model = M.fit_forest(rows)

@@ -75,6 +75,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path`` unless a complete earlier write is there; read it back.
+
+    Completion is marked by a small table written after the data, so a write
+    that was cut short is redone rather than reused.
+    """
+    spark = df.sparkSession
+    marker = f"{path}_complete"
+    if not table_exists(spark, marker):
+        df.write.mode("overwrite").parquet(path)
+        spark.range(1).write.mode("overwrite").parquet(marker)
+    return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
 

@@ -25,7 +25,7 @@ from parcelscope.operators import index
 from parcelscope.operators import panel as P
 from parcelscope.operators import reports as R
 from parcelscope.operators import stats as S
-from parcelscope.plans.forecast import summarize_predictions
+from parcelscope.plans.forecast import load_model, summarize_predictions
 from parcelscope.plans.storage import output_path
 from parcelscope.sources.tables import TABLE_NAMES, Inputs
 
@@ -104,9 +104,8 @@ def _reports(run: StudyRun) -> dict[str, int]:
 def _fit(run: StudyRun) -> dict[str, int]:
     run.write("model_rows", M.split(M.model_features(run.table("valuation_panel"))))
     rows = run.table("model_rows")
-    try:
-        model = run.model()
-    except Exception:
+    model = load_model(run.path("forest_model"))
+    if model is None:
         model = M.fit_forest(rows)
         model.write().overwrite().save(run.path("forest_model"))
     valid = M.predict(model, rows.where(~F.col("is_train")), keep=["label"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import postal_prefix, total_value
+from parcelscope.functions.columns import total_value
 from parcelscope.operators import panel as P
 from parcelscope.operators import reports as R
 from parcelscope.operators import stats as S
@@ -158,10 +158,6 @@ def carried_vs_actual_2023(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.carried_vs_actual(panel(spark, data_dir))
 
 
-def fsa_of(df: DataFrame, code: str = "property_postal_code") -> DataFrame:
-    return df.withColumn("fsa", postal_prefix(code))
-
-
 def neighbourhood_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report year and neighbourhood: kept assessments, mean and exact median total."""
     return R.neighbourhood_report(Inputs(spark, data_dir).tax_report())

@@ -15,7 +15,7 @@ from parcelscope.functions.columns import postal_prefix, total_value
 from parcelscope.operators import geo as G
 from parcelscope.operators.panel import exclude_zoning
 from parcelscope.plans import location
-from parcelscope.plans.storage import output_path, table_exists, write_table
+from parcelscope.plans.storage import output_path, write_once
 from parcelscope.sources.schemas import TAX_REPORT_COLUMNS, TAX_REPORT_SCHEMA
 from parcelscope.sources.tables import Inputs
 from parcelscope.streaming.operators import (
@@ -149,9 +149,7 @@ def stream_locate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate exported properties as their address rows stream in."""
     base = output_path(spark, data_dir, "stream_locate_properties")
     source = f"{base}/addresses"
-    if not table_exists(spark, source):
-        write_table(location.export(spark, data_dir), source)
-    schema = spark.read.parquet(source).schema
+    schema = write_once(location.export(spark, data_dir), source).schema
     addresses = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source))
     inputs = Inputs(spark, data_dir)
     return locate_stream(addresses, location.register(spark, data_dir), inputs.geocodes(),
