@@ -23,7 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        width = max(len(name) for name in JOBS)
+        for name in sorted(JOBS):
+            summary = (JOBS[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name.ljust(width)}  {summary}")
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("need a known job name and a data folder")
