@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from parcelscope.functions.columns import postal_prefix, total_value
 from parcelscope.operators import geo as G
 from parcelscope.operators.panel import exclude_zoning
+from parcelscope.operators.quality import row_digest
 from parcelscope.plans import location
 from parcelscope.plans.storage import output_path, write_once
 from parcelscope.sources.schemas import TAX_REPORT_COLUMNS, TAX_REPORT_SCHEMA
@@ -88,9 +89,8 @@ def key_versions(rows: DataFrame) -> DataFrame:
     per key holds one short digest per distinct version, not the rows.
     """
     keyed = rows.where(F.col("pid").isNotNull() & F.col("report_year").isNotNull())
-    digest = F.sha2(F.to_json(F.struct(*TAX_REPORT_COLUMNS)), 256)
     return keyed.groupBy("pid", "report_year").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set(digest).alias("_versions"))
+        F.count(F.lit(1)).alias("n"), F.collect_set(row_digest()).alias("_versions"))
 
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
