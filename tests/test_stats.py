@@ -1,5 +1,6 @@
 """Trend fits, p-values, correlations, exact medians and summaries."""
 
+import math
 import random
 
 import numpy as np
@@ -110,3 +111,13 @@ def test_exact_median_ungrouped(spark):
 def test_r2_can_be_negative(spark):
     df = spark.createDataFrame([(1, 2.0), (2, 3.0), (3, 4.0)], "label bigint, prediction double")
     assert r2_score(df).collect()[0]["r2"] == pytest.approx(-0.5)
+
+
+def test_p_value_stays_accurate_with_huge_samples():
+    # As the degrees of freedom grow the t distribution tends to the normal one.
+    for df in (1e8, 1e10, 1e12, 1e15):
+        for t in (0.5, 2.0, 5.0, 30.0):
+            normal = math.erfc(t / math.sqrt(2.0))
+            assert t_two_sided_p(t, df) == pytest.approx(normal, rel=1e-6)
+    # Across the switch between methods the value is continuous.
+    assert t_two_sided_p(4.0, 1e8 - 1) == pytest.approx(t_two_sided_p(4.0, 1e8), rel=1e-7)
