@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -51,10 +51,9 @@ class StudyRun:
 
     def write(self, name: str, df: DataFrame) -> int:
         """Write output ``name`` (replacing a partial attempt) and return its row count,
-        counted while writing."""
-        rows = Observation(f"{name}_rows")
-        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(self.path(name))
-        return int(rows.get["n"])
+        which Parquet keeps in the written files' footers."""
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.table(name).count()
 
     def done(self) -> dict[str, int]:
         try:
