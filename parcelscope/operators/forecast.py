@@ -83,8 +83,14 @@ def forest_pipeline(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
 
 
 def fit_forest(rows: DataFrame, **settings) -> PipelineModel:
-    """Fit the pipeline on the training rows of ``rows`` (output of :func:`split`)."""
+    """Fit the pipeline on the training rows of ``rows`` (output of :func:`split`).
+
+    The training rows are spread evenly over the cluster's task slots first: a
+    small stored table can arrive as one or two partitions, which would leave
+    every tree's statistics to a single task.
+    """
     train = rows.where(F.col("is_train")).select(*FEATURE_COLUMNS, F.col("label").cast("double"))
+    train = train.repartition(train.sparkSession.sparkContext.defaultParallelism)
     return forest_pipeline(**settings).fit(train)
 
 

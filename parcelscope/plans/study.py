@@ -2,8 +2,9 @@
 
 Stages run in dependency order.  Each stage reads only the input tables and
 the stored outputs of earlier stages, writes its outputs as tables (replacing
-any partial attempt), and only then records itself as done in the run's
-manifest with its output's row count.  A rerun after a stop anywhere skips the
+any partial attempt; independent outputs of one stage as concurrent Spark
+jobs), and only then records itself as done in the run's manifest with its
+outputs' row counts.  A rerun after a stop anywhere skips the
 recorded stages and starts at the first unfinished one, so no output is ever
 partial or doubled.
 """
@@ -11,6 +12,7 @@ partial or doubled.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -55,6 +57,16 @@ class StudyRun:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.table(name).count()
 
+    def write_all(self, outputs: dict[str, Callable[[], DataFrame]]) -> dict[str, int]:
+        """Write independent outputs of one stage as concurrent Spark jobs."""
+        if len(outputs) == 1:
+            (name, build), = outputs.items()
+            return {name: self.write(name, build())}
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            futures = {name: pool.submit(lambda n=name, b=build: self.write(n, b()))
+                       for name, build in outputs.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def done(self) -> dict[str, int]:
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path("manifest")).collect()
@@ -85,19 +97,19 @@ def _panel(run: StudyRun) -> dict[str, int]:
 
 def _panel_tables(run: StudyRun) -> dict[str, int]:
     full, panel = run.table("panel_all_areas"), run.table("valuation_panel")
-    return {
-        "carried_price_long": run.write("carried_price_long", P.carried_long(full)),
-        "carried_price_2023": run.write("carried_price_2023", full.select("pid", "carried_2023")),
-        "pid_address_export": run.write("pid_address_export", P.address_export(panel)),
-    }
+    return run.write_all({
+        "carried_price_long": lambda: P.carried_long(full),
+        "carried_price_2023": lambda: full.select("pid", "carried_2023"),
+        "pid_address_export": lambda: P.address_export(panel),
+    })
 
 
 def _reports(run: StudyRun) -> dict[str, int]:
     panel = run.table("valuation_panel")
-    return {
-        "avg_price_by_year_built": run.write("avg_price_by_year_built", R.avg_price_by_year_built(panel)),
-        "area_price_report": run.write("area_price_report", R.area_price_report(panel)),
-    }
+    return run.write_all({
+        "avg_price_by_year_built": lambda: R.avg_price_by_year_built(panel),
+        "area_price_report": lambda: R.area_price_report(panel),
+    })
 
 
 def _fit(run: StudyRun) -> dict[str, int]:
@@ -120,8 +132,8 @@ def _score(run: StudyRun) -> dict[str, int]:
     predict = scored.select("pid", "is_train", F.col("label").alias("actual"), "prediction")
     forecast = M.predict(model, M.shift_window(rows), keep=["pid", "actual"]).select(
         "pid", F.col("actual").alias("actual_2023"), F.col("prediction").alias("prediction_2024"))
-    out = {"forest_predict_2023": run.write("forest_predict_2023", predict),
-           "forest_forecast_2024": run.write("forest_forecast_2024", forecast)}
+    out = run.write_all({"forest_predict_2023": lambda: predict,
+                         "forest_forecast_2024": lambda: forecast})
     holdout = run.table("forest_predict_2023").where(~F.col("is_train")).select(
         "pid", F.col("actual").alias("truth"), "prediction")
     out["holdout_predictions"] = run.write("holdout_predictions", holdout)
@@ -136,15 +148,17 @@ def _locate(run: StudyRun) -> dict[str, int]:
 
 
 def _analyses(run: StudyRun) -> dict[str, int]:
-    trend = S.linear_fit(run.table("carried_price_long"), "year", "carried_price")
-    near = G.nearest_station(run.table("locate_properties"), run.inputs.transit_stations())
-    carried = run.table("carried_price_2023").where(F.col("pid").isNotNull())
-    pairs = near.where(F.col("pid").isNotNull()).join(carried, "pid", "inner")
-    return {
-        "carried_price_trend": run.write("carried_price_trend", trend),
-        "station_distance_correlation": run.write(
-            "station_distance_correlation", S.correlation(pairs, "distance", "carried_2023")),
-    }
+    def correlation() -> DataFrame:
+        near = G.nearest_station(run.table("locate_properties"), run.inputs.transit_stations())
+        carried = run.table("carried_price_2023").where(F.col("pid").isNotNull())
+        pairs = near.where(F.col("pid").isNotNull()).join(carried, "pid", "inner")
+        return S.correlation(pairs, "distance", "carried_2023")
+
+    return run.write_all({
+        "carried_price_trend": lambda: S.linear_fit(run.table("carried_price_long"), "year",
+                                                    "carried_price"),
+        "station_distance_correlation": correlation,
+    })
 
 
 def _summary(run: StudyRun) -> dict[str, int]:
