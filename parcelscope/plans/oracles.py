@@ -5,7 +5,8 @@ their own names (``tax_report``, ``cpi_monthly``, ``address_points``,
 ``geocodes``, ``transit_stations``).  The SQL is deliberately naive (plain
 joins, all-pairs distances) since it only serves as an independent statement
 of the expected rows on small test data.  Jobs whose result SQL cannot state
-(fitted models, approximate sketches, Student-t tail probabilities) have none.
+(fitted models, approximate sketches, Student-t tail probabilities) have none;
+the study run's SQL states the row count of each of its outputs.
 """
 
 from __future__ import annotations
@@ -503,6 +504,37 @@ WITH s AS (
 SELECT report_year, fsa, n, CASE WHEN total = 0 THEN NULL ELSE land / total END AS land_share FROM s"""
 
 
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+# Row count of every output of the whole study run: the SQL-stated outputs are
+# counted from their own SQL, model outputs from the model rows, and the
+# one-row statistics are one row each (two for the actual/predicted summary).
+VALUATION_STUDY_RUN_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS output, CAST({_count(sql)} AS BIGINT) AS row_count" for name, sql in (
+        ("cpi_inflation_rates", CPI_INFLATION_RATES_SQL),
+        ("valuation_panel", VALUATION_PANEL_SQL),
+        ("carried_price_long", CARRIED_PRICE_LONG_SQL),
+        ("carried_price_2023", CARRIED_PRICE_2023_SQL),
+        ("pid_address_export", PID_ADDRESS_EXPORT_SQL),
+        ("avg_price_by_year_built", AVG_PRICE_BY_YEAR_BUILT_SQL),
+        ("area_price_report", AREA_PRICE_REPORT_SQL),
+        ("forest_predict_2023", MODEL_FEATURES_SQL),
+        ("forest_forecast_2024", MODEL_FEATURES_SQL),
+        ("holdout_predictions", f"SELECT * FROM ({TRAIN_VALID_SPLIT_SQL}) WHERE NOT is_train"),
+        ("locate_properties", LOCATE_PROPERTIES_SQL),
+    )]
+    + [f"SELECT '{name}' AS output, CAST({n} AS BIGINT) AS row_count" for name, n in (
+        ("forest_validation_r2", 1),
+        ("carried_price_trend", 1),
+        ("station_distance_correlation", 1),
+        ("prediction_summary", 2),
+    )]
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     return {
@@ -556,6 +588,7 @@ def oracle_queries() -> dict[str, str]:
         "panel_gap_counts": PANEL_GAP_COUNTS_SQL,
         "yearly_value_change": YEARLY_VALUE_CHANGE_SQL,
         "carried_vs_actual_2023": CARRIED_VS_ACTUAL_2023_SQL,
+        "valuation_study_run": VALUATION_STUDY_RUN_SQL,
         "neighbourhood_value_report": NEIGHBOURHOOD_VALUE_REPORT_SQL,
         "land_share_by_area": LAND_SHARE_BY_AREA_SQL,
     }
