@@ -3,7 +3,7 @@
 A sample of ``n`` rows is the ``n`` rows with the smallest seeded hash.  A
 plain ``orderBy(hash).limit(n)`` sends up to ``n`` rows from every partition
 into a single merging task; instead, one aggregate pass builds a histogram of
-the hash's top 16 bits (at most 65,536 small rows), the driver picks the
+the hash's top 16 bits (at most 65,536 small rows), Spark's driver picks the
 smallest hash threshold that keeps at least ``n`` rows, and only rows under
 it reach the final ordered limit.
 """
