@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import exact_dedup, mixing, sharding, simhash
+from parcelscope.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    neighbours,
+    pieces,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+    wavelet,
+)
+from parcelscope.llm.scratch import new_folder, written
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2.0
 MIX_SEED = 20
+SHINGLE, RADIUS = 3, 2
+PIECES = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
+#: Pages carry no time of capture.
+ARCHIVE_DATE = "1970-01-01T00:00:00Z"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,7 +46,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes that weighs its sources 5, 2, 1 in turn."""
-    sizes = mixing.written(
+    sizes = written(
         table(spark, folder, "documents").select(
             "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     rates = mixing.mixture(sizes, SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS)
@@ -45,7 +64,87 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document and the group of near-duplicates that it belongs to."""
-    found = simhash.near_duplicates(table(spark, folder, "documents"), width=3, radius=2)
+    found = simhash.near_duplicates(table(spark, folder, "documents"), SHINGLE, RADIUS)
     return found.select("doc_id",
                         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the fifth that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def learn_languages(docs: DataFrame) -> language.Languages:
+    return language.learn(docs.filter(~held_out()))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    found = language.identify(docs, learn_languages(docs), keep=["doc_id"])
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text that they decode to."""
+    vocabulary = pieces.load_pieces(tokenizer_path(PIECES))
+    tokens = pieces.encode(table(spark, folder, "documents"), vocabulary)
+    return pieces.decode(tokens, vocabulary).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files in the order of ids; report each document from them."""
+    target = new_folder(spark, "tokens")
+    docs = (table(spark, folder, "documents").select("doc_id", "text")
+            .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    tokens = wavelet.encode(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
+    files = written(wavelet.in_order(written(wavelet.write_files(tokens, target), "files")), "files")
+    return wavelet.read_files(spark, target, files.repartition(max(1, min(10_000, files.count()))))
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labels outside the held-out fifth."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    labelled = docs.select("doc_id", "text").join(
+        labels.filter(~held_out()).select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.rate(docs, toxicity.learn(labelled))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine to every fiftieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record, repeated payloads as revisits; report the archives."""
+    warc.register(spark)
+    target = new_folder(spark, "archive")
+    pages = table(spark, folder, "pages").withColumn(
+        "payload", F.coalesce("html", F.lit("")).cast("binary"))
+    digests = written(pages.select("page_id", F.unhex(F.sha1("payload")).alias("sha1")), "digests")
+    repeated = written(digests.groupBy("sha1").agg(F.min("page_id").alias("first"),
+                                                   F.count("*").alias("pages"))
+                       .filter("pages > 1").drop("pages"), "repeated")
+    revisits = written(digests.join(repeated, "sha1").filter("page_id <> first")
+                       .select("page_id", "first"), "revisits")
+    page_urn = F.lit("urn:page:")
+    (pages.join(revisits, "page_id", "left")
+     .select(F.concat(page_urn, "page_id").alias("record_id"),
+             F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
+             F.col("url").alias("target_uri"), F.lit(ARCHIVE_DATE).alias("date"),
+             F.concat(page_urn, "first").alias("refers_to"),
+             F.lit(None).cast("string").alias("payload_digest"),
+             F.length("payload").cast("long").alias("payload_bytes"), "payload")
+     .write.format("warc").mode("append").save(target))
+    number = F.element_at(F.split("record_id", ":"), -1).cast("long")
+    return spark.read.format("warc").load(target).select(
+        number.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.element_at(F.split("refers_to", ":"), -1).cast("long").alias("refers_to"), "target_uri")
