@@ -103,8 +103,8 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "tokens")
     docs = (table(spark, folder, "documents").select("doc_id", "text")
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    tokens = wavelet.encode(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
-    files = written(wavelet.in_order(written(wavelet.write_files(tokens, target), "files")), "files")
+    files = wavelet.write_files(docs, target, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
+    files = written(wavelet.in_order(written(files, "files")), "files")
     return wavelet.read_files(spark, target, files.repartition(max(1, min(10_000, files.count()))))
 
 

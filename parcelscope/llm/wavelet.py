@@ -20,6 +20,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,14 @@ from tokenizers import Tokenizer
 from parcelscope.llm.words import coded, lists_of, offsets, slices, take_runs
 
 MAGIC = b"TWM1"
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 #: Bits in a chunk of a plane; a lookup unpacks one chunk per plane.
 CHUNK = 1 << 17
 #: Ids after which a file is closed; a document never spans two files.
-FILE_IDS = 8 << 20
+FILE_IDS = 4 << 20
+#: Bytes of text encoded at once.
+TEXT_BYTES = 8 << 20
 
 
 def pack(ids: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> bytes:
@@ -169,46 +174,48 @@ class TokenFile:
         return self.alphabet[codes] if self.length else np.zeros(0, np.uint32)
 
 
-def write_files(tokens: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
-    """Write the rows of ``tokens`` (an id, ``token_ids``) to files below ``folder``.
+def write_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode the texts of ``docs`` and write their ids to files below ``folder``.
 
-    Each partition writes its rows in their order. Returns one row per file:
-    ``part`` and ``number`` give the order of the files, ``path``, ``docs`` and
-    ``ids`` what they hold. Only files in that answer count: a task that runs
-    twice leaves another file, which nothing refers to.
+    Ids are those of ``encode``. Each partition writes its rows in their order.
+    Returns one row per file: ``part`` and ``number`` give the order of the
+    files, ``path``, ``docs`` and ``ids`` what they hold. Only files in that
+    answer count: a task that runs twice leaves another file, which nothing
+    refers to. Other columns of ``docs`` are ignored.
     """
+    definition = read_text(tokenizer_file)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        number, part, held, size = 0, 0, [], 0
+        store.create_dir(root, recursive=True)
+        part, number, held, size = None, 0, [], 0
 
         def close() -> pa.RecordBatch:
             nonlocal number, held, size
-            ids = np.concatenate([own for own, _, _ in held])
-            docs = np.concatenate([docs for _, docs, _ in held])
-            starts = offsets(np.concatenate([counts for _, _, counts in held]))
-            path = f"{root}/part-{part:05d}-{number:05d}-{uuid.uuid4().hex}.twm"
-            with store.open_output_stream(path) as out:
-                out.write(pack(ids, docs, starts))
-            row = [[part], [number], [path.rsplit("/", 1)[1]], [len(docs)], [len(ids)]]
+            doc_ids, ids, counts = (np.concatenate(column) for column in zip(*held))
+            name = f"part-{part:05d}-{number:05d}-{uuid.uuid4().hex}.twm"
+            with store.open_output_stream(f"{root}/{name}") as out:
+                out.write(pack(ids, doc_ids, offsets(counts)))
+            row = pa.RecordBatch.from_pylist(
+                [{"part": part, "number": number, "path": name, "docs": len(doc_ids),
+                  "ids": len(ids)}], kinds)
             number, held, size = number + 1, [], 0
-            return pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(row, kinds)], names)
+            return row
 
-        store.create_dir(root, recursive=True)
-        for batch in batches:
-            lists = batch.column(1)
+        for batch in slices(batches, 1, TEXT_BYTES):
             part = batch.column(2)[0].as_py()
-            held.append((lists.flatten().to_numpy(), batch.column(0).to_numpy(),
-                         pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
-            size += len(held[-1][0])
+            ids, starts = word_ids(definition).encode(pc.fill_null(batch.column(1), ""), end_id)
+            held.append((batch.column(0).to_numpy(), ids, np.diff(starts)))
+            size += len(ids)
             if size >= FILE_IDS:
                 yield close()
         if held:
             yield close()
 
-    names = ["part", "number", "path", "docs", "ids"]
-    kinds = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
-    return tokens.select(F.col(id_col).cast("long"), "token_ids", F.spark_partition_id()).mapInArrow(
+    kinds = pa.schema({"part": pa.int32(), "number": pa.int32(), "path": pa.string(),
+                       "docs": pa.int64(), "ids": pa.int64()})
+    return docs.select(F.col(id_col).cast("long"), text_col, F.spark_partition_id()).mapInArrow(
         run, "part int, number int, path string, docs bigint, ids bigint")
 
 
@@ -249,13 +256,11 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
     before spaces that follow a word, where such a tokenizer never joins, and
     each distinct part is encoded once per batch.
     """
-    with open(tokenizer_file, encoding="utf-8") as source:
-        definition = source.read()
+    definition = read_text(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = word_ids(definition)
-        for batch in slices(batches, 1):
-            flat, starts = parts.encode(pc.fill_null(batch.column(1), ""), end_id)
+        for batch in slices(batches, 1, TEXT_BYTES):
+            flat, starts = word_ids(definition).encode(pc.fill_null(batch.column(1), ""), end_id)
             yield pa.RecordBatch.from_arrays([batch.column(0), lists_of(flat, starts)],
                                              ["id", "token_ids"])
 
@@ -264,59 +269,91 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc
             .withColumnRenamed("id", id_col))
 
 
+def read_text(path: str) -> str:
+    """A small local file; its content then travels with each task."""
+    with open(path, encoding="utf-8") as source:
+        return source.read()
+
+
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    """One encoder per Python worker, so that its tasks share what it remembers."""
+    """One encoder per Python worker, so that its tasks share the words it remembers."""
     return WordIds(definition)
 
 
 class WordIds:
-    """Encodes texts with a tokenizer, remembering the ids of words that it has met."""
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+
+    Such a tokenizer never joins a word to the space after it, so words can be
+    encoded apart.
+    """
 
-    #: Words remembered; when there are more, all are forgotten.
-    MOST = 600_000
+    #: Words remembered from batch to batch, in about 40 bytes each; beyond, all are forgotten.
+    REMEMBERED = 1_000_000
+    #: Words that are encoded as one string.
+    JOINED = 20
+    WHITE = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), np.zeros(0, np.int32)
+        self.begins = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's ids start."""
         # White space before a space belongs together with it: such texts stay whole.
-        whole = pc.match_substring_regex(texts, r"[\s\x0b\x1c-\x1f\x85\p{Z}] ")
-        marked = pc.if_else(whole, "", texts)
-        words, codes, starts = coded(pc.split_pattern(marked, " "))
-        # The first word of a text has no space before it, so it is a word of its own kind.
-        first = np.zeros(len(codes), bool)
-        first[starts[:-1]] = True
-        plain, later = np.zeros(len(words), bool), np.zeros(len(words), bool)
-        plain[codes[first]], later[codes[~first]] = True, True
-        strings = words.to_pylist()
-        alone, spaced = np.nonzero(plain)[0], np.nonzero(later)[0]
-        entire = np.nonzero(whole.to_numpy(False))[0]
-        every = ([strings[i] for i in alone] + [" " + strings[i] for i in spaced]
-                 + [texts[int(i)].as_py() for i in entire])
-        as_first, as_later = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        as_first[alone] = np.arange(len(alone))
-        as_later[spaced] = len(alone) + np.arange(len(spaced))
-        picks = np.where(first, as_first[codes], as_later[codes])
-        picks[starts[entire]] = len(alone) + len(spaced) + np.arange(len(entire))
-        # The end of a text is one more word.
-        picks = np.insert(picks, starts[1:], len(every))
-        starts = starts + np.arange(len(starts))
-        found = [*self.ids(every), np.array([end_id], np.int32).tobytes()]
-        own = offsets(np.fromiter(map(len, found), np.int64, len(found)) // 4)
-        flat = np.frombuffer(b"".join(found), np.int32)
-        return take_runs(flat, own, picks), offsets(np.diff(own)[picks])[starts]
-
-    def ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if len(self.known) + len(new) > self.MOST:
-            self.known, new = {}, list(dict.fromkeys(words))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            for word, one in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.known[word] = np.array(one.ids, np.int32).tobytes()
-        return [self.known[w] for w in words]
+        # So does the first word of a text, which has no space before it.
+        whole = pc.match_substring_regex(texts, self.WHITE + " ")
+        words, codes, starts = coded(pc.split_pattern(pc.if_else(whole, "", texts), " "))
+        first = starts[:-1]
+        heads, lengths = self.alone(
+            pc.if_else(whole, texts, words.take(pa.array(codes[first]))).to_pylist())
+        picks = self.after_space(words)[codes]
+        known = len(self.words)
+        picks[first] = known + np.arange(len(lengths))
+        picks = np.insert(picks, starts[1:], known + len(lengths))  # the end is one more word
+        begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([*lengths, 1])])
+        ids = take_runs(np.concatenate([self.ids, heads, np.array([end_id], np.int32)]),
+                        begins, picks)
+        return ids, offsets(np.diff(begins)[picks])[starts + np.arange(len(starts))]
+
+    def alone(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all texts, and how many each has."""
+        found = [one.ids for one in self.tokenizer.encode_batch_fast(
+            texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(found), np.int32)
+        return flat, [len(ids) for ids in found]
+
+    def after_space(self, words: pa.Array) -> np.ndarray:
+        """Places among the remembered words of words with a space before them."""
+        at = pc.index_in(words, value_set=self.words)
+        if len(self.words) + at.null_count > self.REMEMBERED:
+            self.forget()
+            at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        # Joined by spaces, a word begins where an id does that starts with a space,
+        # unless white space of its own would run into that of its neighbours.
+        odd = pc.match_substring_regex(new, f"^$|^{self.WHITE}|{self.WHITE}$")
+        plain, apart = new.filter(pc.invert(odd)), new.filter(odd)
+        strings = plain.to_pylist()
+        ids, _ = self.alone([" " + " ".join(strings[k:k + self.JOINED])
+                             for k in range(0, len(strings), self.JOINED)])
+        more, lengths = self.alone([" " + word for word in apart.to_pylist()])
+        begins = np.concatenate([np.nonzero(self.spaced[ids])[0], [len(ids)],
+                                 len(ids) + np.cumsum(lengths, dtype=np.int64)])
+        # Unknown words follow the known ones: first the plain, then the odd.
+        odd = odd.to_numpy(False).astype(bool)
+        fresh = np.where(odd, len(plain) + np.cumsum(odd), np.cumsum(~odd)) - 1 + len(self.words)
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        places[at.is_null().to_numpy(False)] = fresh
+        self.begins = np.concatenate([self.begins[:-1], len(self.ids) + begins])
+        self.ids = np.concatenate([self.ids, ids, more])
+        self.words = pa.concat_arrays([self.words, plain, apart])
+        return places
