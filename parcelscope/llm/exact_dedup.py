@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.scratch import new_folder, written
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = "spark.sql.streaming.stateStore."
+#: State on disk, without space set aside for logs: there may be many small partitions.
+DISK_STATE = {
+    STATE + "providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE + "rocksdb.allowFAllocate": "false",
+}
 #: Members of a group that are compared with one copy of the text that stays.
 MEMBERS_PER_COPY = 256
+SIEVE = 1 << 20
 
 
 def without_space(text: Column) -> Column:
@@ -33,15 +40,16 @@ def sha256(text: Column) -> Column:
 
 
 @contextmanager
-def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+def disk_state(spark: SparkSession) -> Iterator[None]:
     """Streams that start inside keep their state in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    for key, value in DISK_STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def remember(keys: DataFrame, checkpoint: str) -> None:
@@ -51,7 +59,7 @@ def remember(keys: DataFrame, checkpoint: str) -> None:
     the same source and checkpoint, it takes in only what has arrived since.
     """
     spark = keys.sparkSession
-    with rocksdb_state(spark):
+    with disk_state(spark):
         query = (
             keys.groupBy("digest")
             .agg(F.max(F.struct("points", (-F.col("id")).alias("minus_id"), "file")).alias("stays"),
@@ -93,8 +101,14 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     remember(spark.readStream.schema(keys.schema).parquet(path), checkpoint)
     groups = written(remembered(spark, checkpoint).filter("group_size > 1"), "groups")
 
-    members = docs.select(F.col(id_col).alias("id"), body.alias("body")) \
-        .withColumn("digest", digest(F.col("body"))).join(groups, "digest")
+    # At most SIEVE numbers tell most documents without a copy apart before their texts move.
+    sieve = groups.select(F.pmod(F.xxhash64("digest"), F.lit(SIEVE)).alias("sieve")).distinct()
+    members = written(
+        docs.select(F.col(id_col).alias("id"), body.alias("body"))
+        .withColumn("digest", digest(F.col("body")))
+        .withColumn("sieve", F.pmod(F.xxhash64("digest"), F.lit(SIEVE)))
+        .join(F.broadcast(sieve), "sieve", "left_semi").drop("sieve").join(groups, "digest"),
+        "members")
     collided = written(differing_digests(members), "collided")
     found = keys.join(groups, "digest", "left").select(
         "id", "digest", F.coalesce("keep_id", "id").alias("keep_id"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a Python worker handles at once; a longer text is handled alone.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int,
