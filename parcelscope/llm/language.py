@@ -66,7 +66,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
                           np.uint32)
     script = script_of()[chars]
     letter = np.where(script > 0, chars, 0).astype(np.uint64)
-    earlier = [np.concatenate([np.zeros(k, np.uint64), letter[:-k]]) for k in (1, 2, 3)]
+    earlier = [np.concatenate([np.zeros(k, np.uint64), letter])[:len(letter)] for k in (1, 2, 3)]
     grams, mixed = [], letter + np.uint64(1)
     for back in earlier:
         mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) ^ (back + np.uint64(1))
