@@ -27,7 +27,7 @@ STREET_RULES = (
 )
 
 # Canadian postal code: letter, digit, letter, one blank, digit, letter, digit.
-POSTAL_CODE_PATTERN = r"^[A-Z][0-9][A-Z] [0-9][A-Z][0-9]$"
+POSTAL_CODE_PATTERN = r"^[A-Z][0-9][A-Z] [0-9][A-Z][0-9]\z"
 
 
 def col(c: str | Column) -> Column:

@@ -31,6 +31,7 @@ SEED = 50
 MAX_DEPTH = 8
 MAX_BINS = 32
 AGGREGATION_MB = 1024
+ROWS_PER_PARTITION = 50_000
 SPLIT_SEED = 50
 TRAIN_SHARE = 0.75
 
@@ -62,16 +63,21 @@ def split(features: DataFrame) -> DataFrame:
     return features.withColumn("is_train", train_flag())
 
 
-def forest_pipeline(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
-                    num_trees: int = NUM_TREES, seed: int = SEED) -> Pipeline:
-    """Area indexing and one-hot encoding, feature assembly and the regression forest."""
+def area_index(rows: DataFrame) -> list:
+    """Stages that number the areas of ``rows``, one by one in alphabetical order."""
     # Areas are indexed under a prefixed name: an empty area ('') is a valid
     # area but cannot name a vector attribute.
     area_key = SQLTransformer(statement="SELECT *, concat('fsa:', fsa) AS fsa_key FROM __THIS__")
     indexer = StringIndexer(inputCol="fsa_key", outputCol="fsa_index",
                             stringOrderType="alphabetAsc", handleInvalid="keep")
+    return [area_key, indexer.fit(area_key.transform(rows))]
+
+
+def forest_pipeline(areas: list, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
+                    num_trees: int = NUM_TREES, seed: int = SEED) -> Pipeline:
+    """One-hot encoding of the numbered ``areas``, feature assembly and the regression forest."""
     encoder = OneHotEncoder(inputCols=["fsa_index"], outputCols=["fsa_onehot"],
-                            dropLast=False, handleInvalid="keep")
+                            dropLast=False)
     assembler = VectorAssembler(inputCols=[*LAGS, "year_built", "fsa_onehot"],
                                 outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label",
@@ -79,19 +85,21 @@ def forest_pipeline(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
                                    maxDepth=max_depth, maxBins=max_bins,
                                    featureSubsetStrategy="all",
                                    maxMemoryInMB=AGGREGATION_MB, cacheNodeIds=True)
-    return Pipeline(stages=[area_key, indexer, encoder, assembler, forest])
+    return Pipeline(stages=[*areas, encoder, assembler, forest])
 
 
 def fit_forest(rows: DataFrame, **settings) -> PipelineModel:
     """Fit the pipeline on the training rows of ``rows`` (output of :func:`split`).
 
-    The training rows are spread evenly over the cluster's task slots first: a
-    small stored table can arrive as one or two partitions, which would leave
-    every tree's statistics to a single task.
+    Every area of ``rows`` gets an indicator, whether or not it has training
+    rows. Trees draw their samples partition by partition, so the training rows
+    are dealt by their content into a number of partitions that follows from
+    their count: the same rows give the same model on any cluster.
     """
     train = rows.where(F.col("is_train")).select(*FEATURE_COLUMNS, F.col("label").cast("double"))
-    train = train.repartition(train.sparkSession.sparkContext.defaultParallelism)
-    return forest_pipeline(**settings).fit(train)
+    parts = max(8, -(-train.count() // ROWS_PER_PARTITION))
+    train = train.repartition(parts, *train.columns).sortWithinPartitions(*train.columns)
+    return forest_pipeline(area_index(rows), **settings).fit(train)
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -131,6 +139,6 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     areas = [label.split(":", 1)[1] for label in indexer.labels]
     weights = model.stages[-1].featureImportances.toArray()
     names = [*LAGS, "year_built", *[f"fsa={a}" for a in areas]]
-    # Indicator slots past the vocabulary hold areas unseen in training.
+    # The last indicator is for areas that the model rows didn't have.
     names += ["fsa=<unseen>"] * (len(weights) - len(names))
     return [(names[i], float(w)) for i, w in enumerate(weights)]

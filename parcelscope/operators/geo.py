@@ -126,6 +126,12 @@ def station_sites(stations: DataFrame) -> DataFrame:
         "station_id", F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
 
 
+def station_positions(stations: DataFrame) -> DataFrame:
+    """Every distinct position of every station, where both coordinates are known."""
+    return (stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+            .select("station_id", "lat", "lon").distinct())
+
+
 def _inline_sites(rows: list) -> Column:
     """The station rows as a constant array of ``(lat, lon, station_id)`` structs."""
     if not rows:
@@ -147,7 +153,7 @@ def nearest_station(points: DataFrame, stations: DataFrame, lat: str = "lat", lo
     plan as constants; a longer list is searched with a grid join instead
     (:func:`nearest_site_grid`), so it is never broadcast.
     """
-    sites = station_sites(stations)
+    sites = station_positions(stations)
     rows = sites.limit(max_inline + 1).collect()
     if len(rows) > max_inline:
         return nearest_site_grid(points, sites, lat, lon, cell)
@@ -161,27 +167,29 @@ def nearest_station(points: DataFrame, stations: DataFrame, lat: str = "lat", lo
 
 
 def nearest_site_grid(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                      cell: float = 0.01, growth: int = 4, max_levels: int = 12) -> DataFrame:
+                      cell: float = 0.01, growth: int = 4) -> DataFrame:
     """Exact nearest site by a grid join, for site lists too long to inline.
 
     Sites are bucketed into square cells.  Each point looks at the 3 x 3 cells
     around its own; if the best site found is nearer than one cell side, no
     site outside those cells can be as near, and the point is done.  Points not
-    done yet try again with cells ``growth`` times larger, until the cells
-    cover every site.  Each round is an equi-join on the cell key plus a
+    done yet try again with cells ``growth`` times larger, until a cell is as
+    large as the extent of all points and sites together.  Each round is an equi-join on the cell key plus a
     grouped minimum, and points are checkpointed between rounds.
     """
     spark = points.sparkSession
-    extent = sites.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
     keyed = points.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     la, lo = F.col(lat), F.col(lon)
-    located = keyed.where(la.isNotNull() & lo.isNotNull()).select("_row", la.alias("_lat"), lo.alias("_lon"))
+    located = keyed.where((F.abs(la) < float("inf")) & (F.abs(lo) < float("inf"))).select(
+        "_row", la.alias("_lat"), lo.alias("_lon"))
+    extent = located.select("_lat", "_lon").union(sites.select("lat", "lon")).agg(
+        F.min("_lat"), F.max("_lat"), F.min("_lon"), F.max("_lon")).first()
     best_parts = []
     pending = located
-    if extent[0] is not None:
+    if not sites.isEmpty():
         span = max(extent[1] - extent[0], extent[3] - extent[2], cell)
         size = cell
-        for _ in range(max_levels):
+        while True:
             last = size >= span
             site_cells = sites.select(
                 "station_id", F.col("lat").alias("_slat"), F.col("lon").alias("_slon"),

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import forecast as M
 from parcelscope.operators import stats as S
-from parcelscope.plans.storage import materialize, output_path, write_table
+from parcelscope.plans.storage import (
+    delivery_path,
+    is_complete,
+    mark_complete,
+    materialize,
+    output_path,
+    write_table,
+)
 from parcelscope.plans.valuation import panel
 
 MODEL_NAME = "forest_model"
@@ -34,23 +41,24 @@ def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(spark, data_dir).select("pid", "is_train")
 
 
-def load_model(path: str) -> PipelineModel | None:
-    """The model saved at ``path``, or None when there is none or it is unreadable
-    (for instance a save that was cut short)."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
+def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None when no save there was completed."""
+    return PipelineModel.load(path) if is_complete(spark, path) else None
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    model.write().overwrite().save(path)
+    mark_complete(spark, path)
 
 
 def forest_model(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
     """The saved forest for this delivery, fitted and saved on first use."""
-    path = output_path(spark, data_dir, MODEL_NAME)
-    model = load_model(path)
+    path = delivery_path(spark, data_dir, MODEL_NAME)
+    model = load_model(spark, path)
     if model is None:
         rows = rows if rows is not None else materialize(model_rows(spark, data_dir))
         model = M.fit_forest(rows)
-        model.write().overwrite().save(path)
+        save_model(spark, model, path)
     return model
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators import quality as Q
-from parcelscope.plans.storage import output_path
+from parcelscope.plans.storage import delivery_path, output_path, write_once
 from parcelscope.plans.valuation import panel
 from parcelscope.sources.schemas import TAX_REPORT_SCHEMA
 from parcelscope.sources.sinks import read_csv, replace_partition, write_csv
@@ -26,15 +26,16 @@ def ingest_tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_report_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Store every year but ``year``, then load ``year``'s delivery into its own partition.
+    """Load ``year``'s delivery into its own partition of the stored report.
 
-    Reloading a year replaces exactly that partition; other years' files are
-    never rewritten, and rerunning after a stop gives the same table.
+    The first load of a delivery stores the whole report. After that a load
+    replaces exactly one partition; other years' files are never rewritten, and
+    a load that is stopped leaves the earlier, complete table.
     """
-    path = output_path(spark, data_dir, "tax_report_by_year")
+    path = delivery_path(spark, data_dir, "tax_report_by_year")
     tax = Inputs(spark, data_dir).tax_report()
     same_year = F.col("report_year").eqNullSafe(F.lit(year))
-    tax.where(~same_year).write.mode("overwrite").partitionBy("report_year").parquet(path)
+    write_once(tax, path, ("report_year",))
     replace_partition(tax.where(same_year), path, "report_year")
     return stored_tax_report(spark, path)
 

@@ -14,6 +14,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parcelscope import __version__
@@ -57,6 +58,18 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{shared_root(spark)}/parcelscope-{__version__}/{delivery_tag(data_dir)}/{name}"
 
 
+def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of an output that later runs reuse, for the delivery as it is now.
+
+    The name, size and time of every file in ``data_dir`` decide it, so a
+    delivery that is replaced in place never meets results of the old one.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    count, state = files.agg(F.count("file"), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
+    return output_path(spark, data_dir, f"{name}-{count}-{state & 0xFFFFFFFFFFFFFFFF:016x}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier output, and read it back."""
     writer = df.write.mode("overwrite")
@@ -75,17 +88,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that the output at ``path`` has been written to its end."""
+    spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return table_exists(spark, f"{path}_complete")
+
+
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` at ``path`` unless a complete earlier write is there; read it back.
 
     Completion is marked by a small table written after the data, so a write
     that was cut short is redone rather than reused.
     """
     spark = df.sparkSession
-    marker = f"{path}_complete"
-    if not table_exists(spark, marker):
-        df.write.mode("overwrite").parquet(path)
-        spark.range(1).write.mode("overwrite").parquet(marker)
+    if not is_complete(spark, path):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        mark_complete(spark, path)
     return spark.read.parquet(path)
 
 
@@ -96,5 +117,7 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint is reliable storage, so a lost executor does not force the
     intermediate table to be recomputed from the raw inputs.
     """
-    shared_root(df.sparkSession)
+    root = shared_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return df.checkpoint(eager=True)

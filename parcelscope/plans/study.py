@@ -27,8 +27,8 @@ from parcelscope.operators import index
 from parcelscope.operators import panel as P
 from parcelscope.operators import reports as R
 from parcelscope.operators import stats as S
-from parcelscope.plans.forecast import load_model, summarize_predictions
-from parcelscope.plans.storage import output_path
+from parcelscope.plans.forecast import load_model, save_model, summarize_predictions
+from parcelscope.plans.storage import delivery_path
 from parcelscope.sources.tables import TABLE_NAMES, Inputs
 
 MANIFEST_SCHEMA = T.StructType([
@@ -115,10 +115,10 @@ def _reports(run: StudyRun) -> dict[str, int]:
 def _fit(run: StudyRun) -> dict[str, int]:
     run.write("model_rows", M.split(M.model_features(run.table("valuation_panel"))))
     rows = run.table("model_rows")
-    model = load_model(run.path("forest_model"))
+    model = load_model(run.spark, run.path("forest_model"))
     if model is None:
         model = M.fit_forest(rows)
-        model.write().overwrite().save(run.path("forest_model"))
+        save_model(run.spark, model, run.path("forest_model"))
     valid = M.predict(model, rows.where(~F.col("is_train")), keep=["label"])
     counts = rows.agg(F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
                       F.count(F.when(~F.col("is_train"), 1)).alias("n_valid"))
@@ -213,4 +213,4 @@ def run_study(spark: SparkSession, inputs: Inputs, root: str, until: str | None
 
 def valuation_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw tables to all outputs, resuming a stopped run."""
-    return run_study(spark, Inputs(spark, data_dir), output_path(spark, data_dir, "study"))
+    return run_study(spark, Inputs(spark, data_dir), delivery_path(spark, data_dir, "study"))

@@ -41,11 +41,12 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     A cell that cannot be read as its target type becomes NULL; columns the
     delivery lacks are NULL.  Extra trailing columns are ignored.
     """
-    cols = df.columns
+    # Delivered names may hold dots or repeat, so only positions are used.
+    df = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
     out: list[Column] = []
     for i, field in enumerate(schema.fields):
-        if i < len(cols):
-            src = df[cols[i]]
+        if i < len(df.columns):
+            src = df[f"c{i}"]
             expr = src if df.schema.fields[i].dataType == field.dataType else src.try_cast(field.dataType)
         else:
             expr = F.lit(None).cast(field.dataType)
@@ -122,10 +123,10 @@ class Inputs:
         Columns: ``date_text`` string and ``total_cpi`` double.
         """
         raw = self._raw("cpi_monthly")
-        first, second = raw.columns[0], raw.columns[1]
+        raw = raw.toDF(*[f"c{i}" for i in range(len(raw.columns))])
         return raw.select(
-            raw[first].cast("string").alias("date_text"),
-            raw[second].try_cast("double").alias("total_cpi"),
+            raw["c0"].cast("string").alias("date_text"),
+            raw["c1"].try_cast("double").alias("total_cpi"),
         )
 
     def cpi(self) -> DataFrame:

@@ -16,10 +16,11 @@ from parcelscope.operators import geo as G
 from parcelscope.operators.panel import exclude_zoning
 from parcelscope.operators.quality import row_digest
 from parcelscope.plans import location
-from parcelscope.plans.storage import output_path, write_once
+from parcelscope.plans.storage import delivery_path, output_path, write_once
 from parcelscope.sources.schemas import TAX_REPORT_COLUMNS, TAX_REPORT_SCHEMA
 from parcelscope.sources.tables import Inputs
 from parcelscope.streaming.operators import (
+    FILES_PER_BATCH,
     latest_snapshot,
     run_to_end,
     stream_aggregate,
@@ -147,10 +148,10 @@ def located_so_far(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_locate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate exported properties as their address rows stream in."""
-    base = output_path(spark, data_dir, "stream_locate_properties")
+    base = delivery_path(spark, data_dir, "stream_locate_properties")
     source = f"{base}/addresses"
     schema = write_once(location.export(spark, data_dir), source).schema
-    addresses = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source))
+    addresses = (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source))
     inputs = Inputs(spark, data_dir)
     return locate_stream(addresses, location.register(spark, data_dir), inputs.geocodes(),
                          f"{base}/located", f"{base}/checkpoint")

@@ -20,24 +20,30 @@ from pyspark.sql.utils import AnalysisException
 from parcelscope.sources.schemas import TAX_REPORT_SCHEMA
 from parcelscope.sources.tables import bind_by_position
 
+FILES_PER_BATCH = 1000
+
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                fmt: str = "parquet", files_per_batch: int = 1,
+                fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH,
                 options: dict | None = None) -> DataFrame:
-    """Stream the files named like ``pattern`` that land in ``folder``, oldest first,
-    a few per micro-batch."""
+    """Stream the deliveries named like ``pattern`` that land in ``folder``, oldest first.
+
+    A delivery is one file, or a folder of part files that may be partitioned.
+    Files count however old they are. ``files_per_batch`` is the most that one
+    micro-batch reads; it should give every core several files.
+    """
     reader = (spark.readStream.format(fmt).schema(schema)
-              .option("pathGlobFilter", pattern)
               .option("latestFirst", "false")
+              .option("maxFileAge", "36500d")
               .option("maxFilesPerTrigger", files_per_batch))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{pattern}")
 
 
 def tax_report_stream(spark: SparkSession, folder: str, pattern: str = "tax_report*",
                       fmt: str = "parquet", raw_schema: T.StructType | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Tax-report rows as a stream, bound by position to the 29-column schema.
 
     ``raw_schema`` is the delivered files' schema (by default the typed schema).

@@ -37,7 +37,8 @@ def test_resume_after_stop_gives_same_outputs(spark, scratch_dir):
 
 def test_missing_input_fails_clearly(spark, scratch_dir):
     partial = f"{scratch_dir}/delivery"
-    shutil.copytree(f"{data_root()}/sf0.001", partial)
-    (Path(partial) / "geocodes.parquet").unlink()
+    Path(partial).mkdir()
+    for name in ("tax_report", "cpi_monthly", "address_points", "transit_stations"):
+        shutil.copyfile(f"{data_root()}/sf0.001/{name}.parquet", f"{partial}/{name}.parquet")
     with pytest.raises(FileNotFoundError, match="geocodes"):
         run_study(spark, Inputs(spark, partial), f"{scratch_dir}/run")
