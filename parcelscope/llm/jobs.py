@@ -29,6 +29,7 @@ MIX_SEED = 20
 SHINGLE, RADIUS = 3, 2
 PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+LABELLED, LABEL_SEED = 20_000, 13
 #: Pages carry no time of capture.
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
 
@@ -110,10 +111,13 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from the labels outside the held-out fifth."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    labelled = docs.select("doc_id", "text").join(
-        labels.filter(~held_out()).select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.rate(docs, toxicity.learn(labelled))
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic").dropna()
+    # About LABELLED rows at most, so the texts can come to them.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(LABEL_SEED), "doc_id"), 11) / float(1 << 53)
+    labels = labels.filter(draw < min(1.0, LABELLED / max(1, labels.count())))
+    labelled = written(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), "labelled")
+    scored = toxicity.rate(docs, toxicity.learn(labelled, sample=2 * LABELLED))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
