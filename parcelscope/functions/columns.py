@@ -83,6 +83,11 @@ def normalize_street(street: str | Column, rules: Iterable[tuple[str, str]] = ST
     return out
 
 
+def clean_street(street: str | Column) -> Column:
+    """Street in upper case, non-breaking spaces as blanks, without outer blanks."""
+    return F.trim(F.translate(F.upper(col(street)), "\u00a0", " "))
+
+
 def split_geo_point(point: str | Column) -> tuple[Column, Column]:
     """Latitude and longitude of ``"lat, lon"`` text, split at the first ``", "``.
 

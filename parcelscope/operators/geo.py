@@ -21,12 +21,16 @@ from parcelscope.functions.columns import (
     split_geo_point,
 )
 from parcelscope.operators.geometry import max_pairwise_distance
+from parcelscope.plans.storage import materialize
 
 LOCATED_COLUMNS = ("pid", "civic_number", "street_name", "lat", "lon", "match_level")
 
 # Largest station list that is inlined into the plan as constants.
 MAX_INLINE_STATIONS = 4096
 
+# Postal areas whose answers are sent to every executor.
+MAX_SMALL_AREAS = 100_000
+
 
 def register_sites(points: DataFrame) -> DataFrame:
     """Cleaned address register: normalized street names and numeric coordinates.
@@ -86,16 +90,21 @@ def geocode_fallback(rows: DataFrame, geocodes: DataFrame, city_suffix: str = ""
 
     code = F.col("property_postal_code")
     usable = code.isNotNull() & (code != "")
+    # Rows without a code get keys that match nothing, so they don't meet in one task.
+    nowhere = F.concat(F.lit("\u0000"), F.xxhash64("pid", "civic_number", "street_name").cast("string"))
     keyed = rows.select(
         *rows.columns,
         address_query("civic_number", "street_name", city_suffix).alias("_qa"),
-        F.when(usable, code).alias("_qp"),
-        F.when(usable, postal_prefix(code)).alias("_qf"),
+        F.when(usable, code).otherwise(nowhere).alias("_qp"),
+        F.when(usable, postal_prefix(code)).otherwise(nowhere).alias("_qf"),
     )
+    areas = materialize(level("fsa", "f"))
+    if areas.count() <= MAX_SMALL_AREAS:
+        areas = F.broadcast(areas)  # an area can hold a large share of all rows
     joined = (
         keyed.join(level("address", "a"), "_qa", "left")
         .join(level("postal", "p"), "_qp", "left")
-        .join(level("fsa", "f"), "_qf", "left")
+        .join(areas, "_qf", "left")
     )
     point = F.coalesce("_pa", "_pp", "_pf")
     match_level = (

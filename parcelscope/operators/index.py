@@ -7,6 +7,7 @@ runs over one row per calendar year.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -43,6 +44,21 @@ def rebase_index(annual: DataFrame, base_year: int = 2019, year: str = "year",
     )
 
 
+def rebase_months(cpi: DataFrame, base_month: datetime.date, date: str = "date",
+                  value: str = "total_cpi") -> DataFrame:
+    """Mean level of every calendar month and its percent change against ``base_month``.
+
+    One row per month that has a row, the base month included. The change is
+    NULL when either level is missing or the base level is 0.
+    """
+    monthly = cpi.groupBy(F.trunc(date, "month").alias("month")).agg(F.avg(value).alias("level"))
+    first = base_month.replace(day=1)
+    base = F.max(F.when(F.col("month") == F.lit(first), F.col("level"))).over(Window.partitionBy())
+    return monthly.select("month", "level", base.alias("_base")).select(
+        "month", "level",
+        (F.try_divide(F.col("level") - F.col("_base"), F.col("_base")) * 100.0).alias("pct_change"))
+
+
 def inflation_rates(cpi: DataFrame, years: Sequence[int] = (2020, 2021, 2022, 2023),
                     base_year: int = 2019, date: str = "date", value: str = "total_cpi") -> DataFrame:
     """Percent rise of each listed year's mean index over ``base_year``.

@@ -23,6 +23,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.plans.storage import materialize
+
+#: Groups, of a few numbers each, that are sent to every executor.
+MAX_SMALL_GROUPS = 100_000
+
 
 def exact_median(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 10000,
                  out: str = "median") -> DataFrame:
@@ -41,6 +46,10 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 1
         bounds = d.groupBy(*by).agg(*sketch).select(
             *[F.col(k).alias(f"_b_{k}") for k in by],
             "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+        # Brought to the values if they are few, so that no large group has to move.
+        bounds = materialize(bounds)
+        if bounds.count() <= MAX_SMALL_GROUPS:
+            bounds = F.broadcast(bounds)
         cond = reduce(lambda a, b: a & b,
                       [d[k].eqNullSafe(bounds[f"_b_{k}"]) for k in by])
         cand = d.join(bounds, cond, "inner").select(*by, "_v", "_n", "_lo", "_hi")

@@ -70,6 +70,38 @@ def linear_fit(df: DataFrame, x: str | Column, y: str | Column, by: Sequence[str
     return fit.select(*by, "n", "slope", "intercept", "r", "stderr", "t", p.alias("p"))
 
 
+def within_fit(df: DataFrame, y: str, x1: str, x2: str, by: str) -> DataFrame:
+    """Least squares of ``y`` on ``x1`` and ``x2`` with a constant of its own per group ``by``.
+
+    Taking each group's means out of all three columns leaves the two slopes as
+    they are, so sums of squares and products within the groups are all it needs:
+    one aggregate with a small buffer per group. No value may be NULL. Two rows
+    (``term``, ``n``, ``areas``, ``coefficient``, ``stderr``, ``t``); slopes that
+    the data don't determine are NULL.
+    """
+    moments = df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx(y, x1).alias("s11"), F.regr_sxx(y, x2).alias("s22"),
+        F.regr_sxy(x2, x1).alias("s12"), F.regr_sxy(y, x1).alias("s1y"), F.regr_sxy(y, x2).alias("s2y"),
+        F.regr_syy(y, x1).alias("syy"), F.sum(F.col(x1) * F.col(x1)).alias("q1"),
+        F.sum(F.col(x2) * F.col(x2)).alias("q2"))
+    sums = moments.agg(F.count(F.lit(1)).alias("areas"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                       *[F.sum(c).alias(c) for c in moments.columns if c not in (by, "n")])
+    s11, s22, s12, s1y, s2y = (F.col(c) for c in ("s11", "s22", "s12", "s1y", "s2y"))
+    det = s11 * s22 - s12 * s12
+    # Rounding leaves a trace where a column is constant within groups or follows the other.
+    determined = ((s11 > 1e-24 * F.col("q1")) & (s22 > 1e-24 * F.col("q2")) & (det > 1e-12 * s11 * s22))
+    b1, b2 = (s22 * s1y - s12 * s2y) / det, (s11 * s2y - s12 * s1y) / det
+    free = F.col("n") - F.col("areas") - 2
+    variance = F.greatest(F.col("syy") - b1 * s1y - b2 * s2y, F.lit(0.0)) / free
+    terms = F.array(*[
+        F.struct(F.lit(name).alias("term"), F.when(determined, slope).alias("coefficient"),
+                 F.when(determined & (free >= 1), F.sqrt(variance * own / det)).alias("stderr"))
+        for name, slope, own in ((x1, b1, s22), (x2, b2, s11))])
+    return sums.select("n", "areas", F.inline(terms)).select(
+        "term", "n", "areas", "coefficient", "stderr",
+        F.try_divide("coefficient", "stderr").alias("t"))
+
+
 def correlation(df: DataFrame, x: str | Column, y: str | Column, by: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of ``x`` with ``y`` over rows where both are non-NULL.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.plans import cpi, forecast, ingest, location, study, valuation
+from parcelscope.plans import cpi, deliveries, forecast, ingest, location, market, study, valuation
 from parcelscope.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -80,6 +80,20 @@ JOBS: dict[str, Job] = {
     "prediction_summary": forecast.prediction_summary,
     "prediction_error_by_area": forecast.prediction_error_by_area,
     "forest_feature_importance": forecast.forest_feature_importance,
+    "forecast_scorecard_2024": market.forecast_scorecard_2024,
+    # Market
+    "price_index_by_month_rebased": market.price_index_by_month_rebased,
+    "improvement_year_effect": market.improvement_year_effect,
+    "area_repeat_value_index": market.area_repeat_value_index,
+    "quarantine_suspect_values": market.quarantine_suspect_values,
+    "strata_building_history": market.strata_building_history,
+    "interpolate_addresses": market.interpolate_addresses,
+    "appraise_by_comparables": market.appraise_by_comparables,
+    "station_premium_model": market.station_premium_model,
+    # Text in and out
+    "load_text_deliveries": deliveries.load_text_deliveries,
+    "load_undescribed_text": deliveries.load_undescribed_text,
+    "export_study_csv": deliveries.export_study_csv,
     # Streaming
     "stream_ingest_tax_report": streams.stream_ingest_tax_report,
     "stream_area_averages": streams.stream_area_averages,

@@ -80,3 +80,10 @@ TRANSIT_STATIONS_SCHEMA = T.StructType(
         T.StructField("lon", T.DoubleType()),
     ]
 )
+
+# The price index as delivered; dates are text, since notes stand among them.
+CPI_DELIVERY_SCHEMA = T.StructType(
+    [T.StructField("date", T.StringType())]
+    + [T.StructField(name, T.DoubleType())
+       for name in ("total_cpi", "cpi_trim", "cpi_median", "cpi_common", "core_cpi")]
+)

@@ -28,7 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 # Marks a quoted empty field while reading, so '' and NULL stay apart.
-_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -36,10 +36,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     An unquoted empty field is NULL and a quoted empty field is ''.
     """
-    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine="true", mode="FAILFAST")
+    options = dict(CSV_OPTIONS, emptyValue=EMPTY_MARK, multiLine="true", mode="FAILFAST")
     raw = spark.read.schema(schema).options(**options).csv(path)
     cols = [
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ]

@@ -17,10 +17,12 @@ from pyspark.sql.utils import AnalysisException
 
 from parcelscope.sources.schemas import (
     ADDRESS_REGISTER_SCHEMA,
+    CPI_DELIVERY_SCHEMA,
     GEOCODES_SCHEMA,
     TAX_REPORT_SCHEMA,
     TRANSIT_STATIONS_SCHEMA,
 )
+from parcelscope.sources.text import read_text
 
 TABLE_NAMES = ("tax_report", "cpi_monthly", "address_points", "geocodes", "transit_stations")
 
@@ -72,42 +74,63 @@ def valid_date(text: Column) -> Column:
     )
 
 
+SCHEMAS = {
+    "tax_report": TAX_REPORT_SCHEMA,
+    "cpi_monthly": CPI_DELIVERY_SCHEMA,
+    "address_points": ADDRESS_REGISTER_SCHEMA,
+    "geocodes": GEOCODES_SCHEMA,
+    "transit_stations": TRANSIT_STATIONS_SCHEMA,
+}
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables of one delivery, all under ``data_dir``.
 
-    ``fmt`` is ``"parquet"`` (``<name>.parquet`` files or directories) or
-    ``"csv"`` (``<name>.csv`` text with a header line).
+    A table is ``<name>.parquet`` or delimited text with a header, ``<name>.csv``;
+    either can be a file or a folder of part files. ``fmt`` says which to read;
+    by default a table without a Parquet form is read as text.
     """
 
     spark: SparkSession
     data_dir: str
-    fmt: str = "parquet"
-
-    def path(self, name: str) -> str:
-        return f"{self.data_dir.rstrip('/')}/{name}.{self.fmt}"
-
-    def _raw(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if self.fmt == "parquet":
-            return reader.parquet(self.path(name))
-        if schema is not None:
-            reader = reader.schema(schema).option("enforceSchema", True)
-        return reader.csv(
-            self.path(name),
-            sep=TEXT_SEPARATORS[name],
-            header=True,
-            mode="PERMISSIVE",
-            quote='"',
-            escape='"',
-        )
+    fmt: str | None = None
+
+    def path(self, name: str, fmt: str | None = None) -> str:
+        return f"{self.data_dir.rstrip('/')}/{name}.{fmt or self.fmt or 'parquet'}"
+
+    def format_of(self, name: str) -> str:
+        """``parquet`` or ``csv``, whichever this delivery has the table in."""
+        if self.fmt:
+            return self.fmt
+        try:
+            self.spark.read.parquet(self.path(name, "parquet"))
+        except AnalysisException:
+            try:
+                self.spark.read.text(self.path(name, "csv"))
+            except AnalysisException:
+                return "parquet"
+            return "csv"
+        return "parquet"
+
+    def raw(self, name: str) -> DataFrame:
+        """A table as delivered; every cell of a text delivery is text."""
+        fmt = self.format_of(name)
+        if fmt == "csv":
+            return read_text(self.spark, self.path(name, fmt), TEXT_SEPARATORS[name])
+        return self.spark.read.parquet(self.path(name, fmt))
+
+    def table(self, name: str) -> DataFrame:
+        """A table with its fixed columns and types: the tax report by position, others by name."""
+        bind = bind_by_position if name == "tax_report" else bind_by_name
+        return bind(self.raw(name), SCHEMAS[name])
 
     def require(self, *names: str) -> None:
         """Fail with a clear message when an input table is missing."""
         missing = []
         for name in names:
             try:
-                self._raw(name).schema
+                self.raw(name).schema
             except AnalysisException:
                 missing.append(self.path(name))
         if missing:
@@ -115,14 +138,14 @@ class Inputs:
 
     def tax_report(self) -> DataFrame:
         """The yearly tax report bound by position to its 29-column schema."""
-        return bind_by_position(self._raw("tax_report", TAX_REPORT_SCHEMA), TAX_REPORT_SCHEMA)
+        return self.table("tax_report")
 
     def cpi_raw(self) -> DataFrame:
         """The monthly price index as delivered: first two columns, as text and number.
 
         Columns: ``date_text`` string and ``total_cpi`` double.
         """
-        raw = self._raw("cpi_monthly")
+        raw = self.raw("cpi_monthly")
         raw = raw.toDF(*[f"c{i}" for i in range(len(raw.columns))])
         return raw.select(
             raw["c0"].cast("string").alias("date_text"),
@@ -137,12 +160,12 @@ class Inputs:
 
     def address_points(self) -> DataFrame:
         """The address register: site, civic number, street and ``"lat, lon"`` text."""
-        return bind_by_name(self._raw("address_points"), ADDRESS_REGISTER_SCHEMA)
+        return self.table("address_points")
 
     def geocodes(self) -> DataFrame:
         """Answers of the geocoding service, one row per answered query."""
-        return bind_by_name(self._raw("geocodes"), GEOCODES_SCHEMA)
+        return self.table("geocodes")
 
     def transit_stations(self) -> DataFrame:
         """Transit stations, once per line served."""
-        return bind_by_name(self._raw("transit_stations"), TRANSIT_STATIONS_SCHEMA)
+        return self.table("transit_stations")

@@ -44,8 +44,8 @@ DUPLICATE_KEYS_SCHEMA = T.StructType([
 
 def _tax_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    raw_schema = spark.read.parquet(inputs.path("tax_report")).schema
-    return tax_report_stream(spark, data_dir, "tax_report*.parquet", raw_schema=raw_schema)
+    fmt = inputs.format_of("tax_report")
+    return tax_report_stream(spark, data_dir, f"tax_report*.{fmt}", fmt, inputs.raw("tax_report").schema)
 
 
 def ingest_stream(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:

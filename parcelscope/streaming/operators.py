@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from parcelscope.sources.schemas import TAX_REPORT_SCHEMA
-from parcelscope.sources.tables import bind_by_position
+from parcelscope.sources.tables import TEXT_SEPARATORS, bind_by_position
+from parcelscope.sources.text import restored, text_options
 
 FILES_PER_BATCH = 1000
 
@@ -48,10 +49,10 @@ def tax_report_stream(spark: SparkSession, folder: str, pattern: str = "tax_repo
 
     ``raw_schema`` is the delivered files' schema (by default the typed schema).
     """
-    options = {"sep": ";", "header": "true", "mode": "PERMISSIVE"} if fmt == "csv" else None
+    options = text_options(TEXT_SEPARATORS["tax_report"]) if fmt == "csv" else None
     raw = file_stream(spark, folder, pattern, raw_schema or TAX_REPORT_SCHEMA, fmt,
                       files_per_batch, options)
-    return bind_by_position(raw, TAX_REPORT_SCHEMA)
+    return bind_by_position(restored(raw) if fmt == "csv" else raw, TAX_REPORT_SCHEMA)
 
 
 def run_to_end(query: StreamingQuery) -> None:
