@@ -11,6 +11,8 @@ the study run's SQL states the row count of each of its outputs.
 
 from __future__ import annotations
 
+from parcelscope.sources.tables import SCHEMAS
+
 EXCLUDED = "('Industrial', 'Historial Area', 'Other', 'Limited Agriculture')"
 
 # Monthly rows with valid YYYY-MM-DD date text.
@@ -535,6 +537,143 @@ VALUATION_STUDY_RUN_SQL = "\nUNION ALL\n".join(
 )
 
 
+PRICE_INDEX_BY_MONTH_REBASED_SQL = "WITH " + CPI_MONTHS + """,
+months AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, avg(total_cpi) AS level
+           FROM cpi_months GROUP BY 1),
+base AS (SELECT max(level) AS base FROM months WHERE month = DATE '2019-01-01')
+SELECT month, level, (level - base) / nullif(base, 0) * 100 AS pct_change FROM months, base"""
+
+IMPROVEMENT_YEAR_EFFECT_SQL = f"""
+WITH change AS ({YEARLY_VALUE_CHANGE_SQL}),
+flagged AS (
+  SELECT c.*, c.report_year - 1 AS b, EXISTS (
+    SELECT 1 FROM tax_report t WHERE t.pid = c.pid AND t.big_improvement_year = c.report_year - 1
+      AND t.zoning_classification NOT IN {EXCLUDED}) AS renovated
+  FROM change c WHERE change IS NOT NULL
+)
+SELECT b AS improvement_year, count(*) FILTER (WHERE renovated) AS n,
+       avg(change) FILTER (WHERE renovated) AS mean_change,
+       avg(pct_change) FILTER (WHERE renovated) AS mean_pct_change,
+       count(*) FILTER (WHERE NOT renovated) AS n_other,
+       avg(change) FILTER (WHERE NOT renovated) AS mean_change_other,
+       avg(pct_change) FILTER (WHERE NOT renovated) AS mean_pct_change_other,
+       avg(change) FILTER (WHERE renovated) - avg(change) FILTER (WHERE NOT renovated) AS effect
+FROM flagged GROUP BY b HAVING bool_or(renovated)"""
+
+AREA_REPEAT_VALUE_INDEX_SQL = "WITH " + CPI_MONTHS + f""",
+levels AS (SELECT year(d) AS year, avg(total_cpi) AS level FROM cpi_months GROUP BY 1),
+change AS ({YEARLY_VALUE_CHANGE_SQL}),
+areas AS (
+  SELECT pid, report_year, min(substr(property_postal_code, 1, 3)) AS fsa FROM tax_report
+  WHERE zoning_classification NOT IN {EXCLUDED} AND property_postal_code IS NOT NULL GROUP BY 1, 2
+),
+steps AS (
+  SELECT fsa, report_year, count(*) AS n, median(total / prev_total) AS step
+  FROM change JOIN areas USING (pid, report_year)
+  WHERE report_year >= 2020 AND total IS NOT NULL AND prev_total > 0 GROUP BY 1, 2
+),
+chained AS (
+  SELECT s.*, (SELECT CASE WHEN count(*) = s.report_year - 2019 THEN 100 * product(e.step) END
+               FROM steps e WHERE e.fsa = s.fsa AND e.report_year <= s.report_year) AS value_index
+  FROM steps s
+)
+SELECT fsa, report_year, n, step, value_index,
+       value_index * (SELECT level FROM levels WHERE year = 2019)
+         / nullif((SELECT level FROM levels WHERE year = report_year), 0) AS real_index
+FROM chained"""
+
+QUARANTINE_SUSPECT_VALUES_SQL = """
+WITH totals AS (
+  SELECT pid, report_year, current_land_value + current_improvement_value AS total FROM tax_report
+  WHERE pid IS NOT NULL AND current_land_value + current_improvement_value IS NOT NULL
+),
+usual AS (SELECT pid, median(total) AS median_total FROM totals GROUP BY pid HAVING count(*) >= 3)
+SELECT pid, report_year, total, median_total, total / nullif(median_total, 0) AS ratio
+FROM totals JOIN usual USING (pid) WHERE total > 5 * median_total OR 5 * total < median_total"""
+
+STRATA_BUILDING_HISTORY_SQL = """
+WITH units AS (
+  SELECT pid, report_year, to_civic_number AS number,
+         trim(replace(upper(street_name), chr(160), ' '), ' ') AS street,
+         current_land_value + current_improvement_value AS total
+  FROM tax_report WHERE legal_type = 'STRATA' AND pid IS NOT NULL
+),
+homes AS (SELECT pid, min({'n': number, 's': street}) AS home FROM units
+          WHERE number IS NOT NULL AND street IS NOT NULL GROUP BY pid),
+present AS (SELECT pid, home, report_year AS y, max(total) AS total
+            FROM units JOIN homes USING (pid) GROUP BY ALL),
+counted AS (
+  SELECT home, y, count(*) AS units, sum(total) AS total,
+         count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM present q WHERE q.pid = p.pid AND q.y = p.y - 1)) AS came
+  FROM present p GROUP BY home, y
+)
+SELECT c.home.n AS civic_number, c.home.s AS street, c.y AS report_year, c.units, c.total,
+       CASE WHEN known THEN came END AS came, CASE WHEN known THEN gone END AS gone,
+       CASE WHEN known THEN came > 0 AND gone > 0 END AS replanned
+FROM (SELECT c.*, c.y - 1 IN (SELECT report_year FROM tax_report) AS known,
+             (SELECT count(*) FROM present q WHERE q.home = c.home AND q.y = c.y - 1 AND NOT EXISTS (
+                SELECT 1 FROM present r WHERE r.pid = q.pid AND r.y = c.y)) AS gone
+      FROM counted c) c"""
+
+# Positions of house numbers in the tax report's street form.
+STREET_SITES = REGISTER.replace("register AS", "clean_register AS").replace(
+    "(std_street,", "(trim(replace(upper(std_street), chr(160), ' '), ' '),") + """,
+street_sites AS (
+  SELECT civic_number AS number, street_name AS street, min({'lat': lat, 'lon': lon}) AS p
+  FROM clean_register WHERE lat IS NOT NULL AND lon IS NOT NULL AND civic_number IS NOT NULL
+  GROUP BY 1, 2
+)"""
+
+INTERPOLATE_ADDRESSES_SQL = GEO_CTES + "," + STREET_SITES + """,
+asked AS (
+  SELECT row_number() OVER () AS i, pid, civic_number, street_name,
+         trim(replace(upper(street_name), chr(160), ' '), ' ') AS street
+  FROM located WHERE match_level IN ('postal', 'fsa', 'none')
+),
+sides AS (
+  SELECT a.*, max({'n': s.number, 'p': s.p}) FILTER (WHERE s.number <= a.civic_number) AS low,
+         min({'n': s.number, 'p': s.p}) FILTER (WHERE s.number >= a.civic_number) AS high
+  FROM asked a LEFT JOIN street_sites s ON a.street = s.street AND a.civic_number <> 0 GROUP BY ALL
+)
+SELECT pid, civic_number, street_name, low.n AS low_number, high.n AS high_number,
+       low.p.lat + (high.p.lat - low.p.lat) * share AS lat,
+       low.p.lon + (high.p.lon - low.p.lon) * share AS lon
+FROM (SELECT *, coalesce((civic_number - low.n) / nullif(high.n - low.n, 0), 0) AS share FROM sides)"""
+
+APPRAISE_BY_COMPARABLES_SQL = GEO_CTES + """,
+priced AS (SELECT pid, max(price_2023) AS price, min(year_built) AS built FROM panel
+           WHERE price_2023 IS NOT NULL AND year_built IS NOT NULL GROUP BY pid),
+placed AS (SELECT pid, min({'lat': lat, 'lon': lon}) AS p FROM located
+           WHERE match_level IN ('register', 'address') AND lat IS NOT NULL AND lon IS NOT NULL
+           GROUP BY pid),
+props AS (SELECT * FROM priced JOIN placed USING (pid)),
+near_by AS (
+  SELECT a.pid, b.price, sqrt((a.p.lat - b.p.lat) * (a.p.lat - b.p.lat)
+                              + (a.p.lon - b.p.lon) * (a.p.lon - b.p.lon)) AS d
+  FROM props a JOIN props b ON a.pid <> b.pid AND abs(a.built - b.built) <= 10
+  QUALIFY row_number() OVER (PARTITION BY a.pid ORDER BY d, b.pid) <= 5
+)
+SELECT a.pid, a.price, count(n.pid) AS n_comparables, max(d) AS max_distance,
+       median(n.price) AS expected, a.price / nullif(median(n.price), 0) AS ratio
+FROM props a LEFT JOIN near_by n ON a.pid = n.pid GROUP BY a.pid, a.price"""
+
+
+def _profile(table: str, columns: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, "
+        f"count({name}) AS n_filled, "
+        + (f"CAST(coalesce(sum(length({name})), 0) AS BIGINT) AS chars, CAST(NULL AS DOUBLE) AS total"
+           if kind == "string" else
+           f"CAST(NULL AS BIGINT) AS chars, CAST(coalesce(sum({name}), 0) AS DOUBLE) AS total")
+        + f" FROM {table}" for name, kind in columns)
+
+
+LOAD_TEXT_DELIVERIES_SQL = "\nUNION ALL\n".join(
+    _profile(table, [(f.name, f.dataType.simpleString()) for f in schema.fields])
+    for table, schema in SCHEMAS.items())
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     return {
@@ -591,4 +730,12 @@ def oracle_queries() -> dict[str, str]:
         "valuation_study_run": VALUATION_STUDY_RUN_SQL,
         "neighbourhood_value_report": NEIGHBOURHOOD_VALUE_REPORT_SQL,
         "land_share_by_area": LAND_SHARE_BY_AREA_SQL,
+        "price_index_by_month_rebased": PRICE_INDEX_BY_MONTH_REBASED_SQL,
+        "improvement_year_effect": IMPROVEMENT_YEAR_EFFECT_SQL,
+        "area_repeat_value_index": AREA_REPEAT_VALUE_INDEX_SQL,
+        "quarantine_suspect_values": QUARANTINE_SUSPECT_VALUES_SQL,
+        "strata_building_history": STRATA_BUILDING_HISTORY_SQL,
+        "interpolate_addresses": INTERPOLATE_ADDRESSES_SQL,
+        "appraise_by_comparables": APPRAISE_BY_COMPARABLES_SQL,
+        "load_text_deliveries": LOAD_TEXT_DELIVERIES_SQL,
     }
