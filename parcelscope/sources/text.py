@@ -51,7 +51,7 @@ def inferred_types(df: DataFrame, overrides: Mapping[str, str] | None = None) ->
     text. ``overrides`` names columns whose type is given.
     """
     def fits(cell: Column, pattern: str, kind: str) -> Column:
-        return F.bool_and(cell.rlike(pattern) & cell.try_cast(kind).isNotNull())
+        return F.bool_and(F.when(cell.isNotNull(), cell.rlike(pattern) & cell.try_cast(kind).isNotNull()))
 
     columns = [c for c in df.columns if c not in (overrides or {})]
     found = df.select(*[F.struct(fits(df[f"`{c}`"], INTEGER, "bigint"),
