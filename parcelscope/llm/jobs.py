@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm import (
     exact_dedup,
+    fluency,
+    infill,
     language,
     mixing,
     neighbours,
@@ -18,6 +20,7 @@ from parcelscope.llm import (
     toxicity,
     warc,
     wavelet,
+    whitening,
 )
 from parcelscope.llm.scratch import new_folder, written
 
@@ -30,6 +33,8 @@ SHINGLE, RADIUS = 3, 2
 PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 LABELLED, LABEL_SEED = 20_000, 13
+ORDER = 3
+WHITE_COMPONENTS = 16
 #: Pages carry no time of capture.
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
 
@@ -71,9 +76,14 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
                         "component_id")
 
 
+def fifth() -> Column:
+    """Which fifth of the documents, 0 to 4, a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
 def held_out() -> Column:
-    """Whether a document belongs to the fifth that nothing is learned from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    """Whether a document belongs to the fifth that no labels are learned from."""
+    return fifth() == 0
 
 
 def learn_languages(docs: DataFrame) -> language.Languages:
@@ -152,3 +162,25 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("warc").load(target).select(
         number.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.element_at(F.split("refers_to", ":"), -1).cast("long").alias("refers_to"), "target_uri")
+
+
+def score_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of all but the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    scores = fluency.score(docs, fifth() != 1, ORDER)
+    return scores.select("doc_id", (fifth() == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every vector."""
+    return whitening.whitened(table(spark, folder, "embeddings"), WHITE_COMPONENTS)
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document cut at lines with its middle moved to the end, and of it restored."""
+    moved = infill.infill(table(spark, folder, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("output"), F.col("form")), 256)
+                        .alias("restored_sha256"))
