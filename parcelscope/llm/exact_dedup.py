@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm.scratch import new_folder, written
+from parcelscope.llm.scratch import new_folder, numbered, written
 
 STATE = "spark.sql.streaming.stateStore."
 #: State on disk, without space set aside for logs: there may be many small partitions.
@@ -62,7 +62,8 @@ def remember(keys: DataFrame, checkpoint: str) -> None:
     with disk_state(spark):
         query = (
             keys.groupBy("digest")
-            .agg(F.max(F.struct("points", (-F.col("id")).alias("minus_id"), "file")).alias("stays"),
+            .agg(F.min(F.struct((-F.col("points")).alias("minus_points"), "id", "file"))
+                 .alias("stays"),
                  F.count("*").alias("members"))
             .writeStream.outputMode("update").format("noop")
             .option("checkpointLocation", checkpoint)
@@ -75,7 +76,7 @@ def remembered(spark: SparkSession, checkpoint: str) -> DataFrame:
     state = spark.read.format("statestore").load(checkpoint)
     best, members = (F.col("value").getField(f.name) for f in state.schema["value"].dataType.fields)
     return state.select(F.col("key.digest").alias("digest"),
-                        (-best["minus_id"]).alias("keep_id"), best["file"].alias("keep_file"),
+                        best["id"].alias("keep_id"), best["file"].alias("keep_file"),
                         members.alias("group_size"))
 
 
@@ -119,11 +120,11 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                             F.coalesce(F.length(text_col), F.lit(0)).alias("points")) \
             .withColumn("digest", digest(F.col("body"))).join(collided, "digest")
         best = apart.groupBy("digest", "body").agg(
-            F.max(F.struct("points", (-F.col("id")).alias("minus_id"))).alias("best"),
+            F.min(F.struct((-F.col("points")).alias("minus_points"), "id")).alias("best"),
             F.count("*").alias("group_size"))
         found = found.join(collided, "digest", "left_anti").unionByName(
             apart.join(best, ["digest", "body"]).select(
-                "id", "digest", (-F.col("best.minus_id")).alias("keep_id"), "group_size"))
+                "id", "digest", F.col("best.id").alias("keep_id"), "group_size"))
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size",
                         (F.col("id") == F.col("keep_id")).alias("kept"), "digest")
 
@@ -146,9 +147,10 @@ def differing_digests(members: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts, columns as they were."""
     kept = (find_duplicates(docs, id_col, text_col).filter("kept")
-            .select(F.col(id_col).alias("_id"), F.col("digest").alias("_digest")).distinct())
-    keyed = docs.withColumn("_digest", sha256(without_space(F.col(text_col)))) \
-        .withColumn("_id", F.col(id_col))
+            .select(F.col(id_col).alias("id"), "digest").distinct())
+    plain, name = numbered(docs)
+    keyed = plain.withColumn("digest", sha256(without_space(F.col(name[text_col])))) \
+        .withColumn("id", F.col(name[id_col]))
     # A row may repeat with its id; after the join by the same keys this moves no data.
-    return (keyed.join(kept, ["_id", "_digest"]).dropDuplicates(["_id", "_digest"])
-            .select(*docs.columns))
+    return (keyed.join(kept, ["id", "digest"]).dropDuplicates(["id", "digest"])
+            .select(*name.values()).toDF(*docs.columns))

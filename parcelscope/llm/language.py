@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelscope.llm.words import coded, slices
 
@@ -155,20 +156,21 @@ def label_words(scores: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np
     lengths = np.diff(starts)
     order = np.argsort(-lengths, kind="stable")
     first, lengths = starts[:-1][order], lengths[order]
-    languages = np.arange(scores.shape[1], dtype=np.uint8)
+    narrow = np.uint8 if scores.shape[1] < 256 else np.uint16
+    languages = np.arange(scores.shape[1], dtype=narrow)
     best = np.zeros((len(order), len(languages)), np.float32)
-    came = np.empty((len(codes), len(languages)), np.uint8)
+    came = np.empty((len(codes), len(languages)), narrow)
     longest = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(longest), side="left")
     for step in range(longest):
         at, here = first[:active[step]] + step, best[:active[step]]
-        lead = here.argmax(1).astype(np.uint8)
+        lead = here.argmax(1).astype(narrow)
         top = here[np.arange(len(here)), lead][:, None] - np.float32(SWITCH)
         switch = here < top
         came[at] = np.where(switch, lead[:, None], languages)
         here[:] = np.where(switch, top, here) + scores[codes[at]]
-    labels = np.empty(len(codes), np.uint8)
-    now = best.argmax(1).astype(np.uint8)
+    labels = np.empty(len(codes), narrow)
+    now = best.argmax(1).astype(narrow)
     for step in range(longest - 1, -1, -1):
         at, here = first[:active[step]] + step, now[:active[step]]
         labels[at] = here
@@ -195,7 +197,7 @@ def identify(docs: DataFrame, model: Languages, text_col: str = "text",
             words, codes, starts = split(batch.column(0))
             texts, languages = batch.num_rows, len(model.names)
             weight = np.zeros((texts, languages + 1))
-            labels = np.full(len(codes), languages, np.uint8)
+            labels = np.full(len(codes), languages, np.int32)
             if words and languages:
                 scores, letters, known = word_scores(words, model)
                 labels = label_words(scores, codes, starts)
@@ -224,6 +226,6 @@ def identify(docs: DataFrame, model: Languages, text_col: str = "text",
                 [*batch.schema.names[1:], *added])
 
     passed = docs.select(F.col(text_col).alias("_text"), *kept)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in passed.schema.fields[1:])
-    return passed.mapInArrow(run, f"{fields}, lang_pred string, score double, "
-                                  "spans array<struct<lang: string, words: int>>")
+    found = "lang_pred string, score double, spans array<struct<lang: string, words: int>>"
+    return passed.mapInArrow(run, StructType(
+        passed.schema.fields[1:] + StructType.fromDDL(found).fields))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.llm.scratch import written
+from parcelscope.llm.scratch import numbered, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -92,8 +92,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float, max_repeats:
     Sizes are words. Columns stay as they are; a document without words is
     taken like the others of its source.
     """
-    rates = mixture(docs.select("source", word_count(F.col(text_col)).alias("size")),
+    plain, name = numbered(docs)
+    plain = plain.withColumn("source", F.col(name["source"]))
+    rates = mixture(plain.select("source", word_count(F.col(name[text_col])).alias("size")),
                     weights, share, max_repeats)
-    copies = with_copies(docs.select("*"), rates, seed, id_col).filter("copies > 0")
-    return (copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    copies = with_copies(plain, rates, seed, name[id_col]).filter("copies > 0")
+    return (copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*name.values()).toDF(*docs.columns))

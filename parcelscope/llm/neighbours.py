@@ -54,7 +54,8 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    flat = column.flatten().to_numpy().astype(np.float64)
+    return flat.reshape(len(column), len(flat) // max(1, len(column)))
 
 
 def fit(vectors: DataFrame, neighbours: int, sample: int = 20_000, recall: float = 0.97,
@@ -67,8 +68,8 @@ def fit(vectors: DataFrame, neighbours: int, sample: int = 20_000, recall: float
     total = vectors.count()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / float(1 << 53)
     chosen = vectors.filter(draw < min(1.0, sample / max(1, total))).orderBy("id") \
-        .select("vector").toArrow()["vector"].combine_chunks()
-    rows = matrix(chosen)
+        .select("vector").toArrow()["vector"]
+    rows = matrix(chosen.combine_chunks())
     rng = np.random.default_rng(seed)
     lists = Lists(np.linalg.qr(rng.normal(size=(rows.shape[1],) * 2))[0],
                   np.zeros((1, rows.shape[1]), np.float32), 1)

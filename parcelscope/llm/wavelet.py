@@ -15,6 +15,7 @@ parts that the header lists by offset and length, each compressed with zstd.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -296,7 +297,9 @@ class WordIds:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts with one of these stay whole: an added token is cut out before all else.
+        self.added = "|".join(map(re.escape, added))
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
@@ -311,6 +314,8 @@ class WordIds:
         # White space before a space belongs together with it: such texts stay whole.
         # So does the first word of a text, which has no space before it.
         whole = pc.match_substring_regex(texts, self.WHITE + " ")
+        if self.added:
+            whole = pc.or_(whole, pc.match_substring_regex(texts, self.added))
         words, codes, starts = coded(pc.split_pattern(pc.if_else(whole, "", texts), " "))
         first = starts[:-1]
         heads, lengths = self.alone(

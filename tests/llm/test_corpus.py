@@ -6,6 +6,7 @@ columns named like an operator's own.
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from parcelscope.llm import (
 
 TEXTS = [None, "", " ", "  two  spaces ", "a b c d e", "a b  c\td e", "A b c d e", "één\nзвук 日本 x",
          "word " * 3000, "x" * 5000, "don't stop, 3.5 %", "a b c d e"]
+MARKED = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y z", "a <|end|> b"]
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +102,27 @@ def test_dropping_duplicates_keeps_one_of_repeated_rows(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 5, 6, 7, 8, 9, 10]
 
 
+def test_duplicates_of_documents_with_text_ids(spark):
+    docs = spark.createDataFrame([("b", "x y"), ("a", "xy"), ("c", "x y"), ("d", None)],
+                                 "doc_id string, text string")
+    found = by_id(exact_dedup.find_duplicates(docs))
+    assert {i: r["keep_id"] for i, r in found.items()} == {"a": "b", "b": "b", "c": "b", "d": "d"}
+
+
+def test_keys_that_arrive_later_meet_those_remembered(spark, scratch_dir):
+    def deliver(*rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch_dir}/keys")
+        exact_dedup.remember(spark.readStream.schema(schema).parquet(f"{scratch_dir}/keys"),
+                             f"{scratch_dir}/seen")
+        return {bytes(r["digest"]): (r["keep_id"], r["keep_file"], r["group_size"])
+                for r in exact_dedup.remembered(spark, f"{scratch_dir}/seen").collect()}
+
+    schema = "id long, digest binary, points int, file string"
+    assert deliver((5, b"x", 3, "one"), (6, b"y", 3, "one"))[b"x"] == (5, "one", 1)
+    assert deliver((9, b"x", 4, "two"), (1, b"y", 3, "two")) == {
+        b"x": (9, "two", 2), b"y": (1, "two", 2)}
+
+
 def test_components_reach_the_smallest_node(spark):
     rng = random.Random(4)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [
@@ -176,17 +199,20 @@ def test_pieces_decode_to_the_text(docs):
     assert list(back[0]["token_ids"]) == []
 
 
-def test_token_files_answer_like_a_list(spark, docs, scratch_dir):
+def test_token_files_answer_like_a_list(spark, scratch_dir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
+    texts = TEXTS + MARKED
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
     files = wavelet.in_order(wavelet.write_files(rows, scratch_dir, file, 2))
     files = spark.createDataFrame(files.collect(), files.schema)  # so that they are written once
     found = by_id(wavelet.read_files(spark, scratch_dir, files))
     start = 0
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert (found[i]["start"], found[i]["n_tokens"]) == (start, len(ids))
+        assert found[i]["ids_crc32"] == zlib.crc32(np.array(ids, "<u4"))
         start += len(ids)
 
 
@@ -236,6 +262,21 @@ def test_neighbours_match_brute_force(spark):
     assert [found[200][k] for k in range(1, 6)] == [100, 101, 102, 103, 104]
 
 
+def test_neighbours_of_nothing(spark):
+    empty = spark.createDataFrame([(0, None), (50, [0.0])], "vec_id long, embedding array<float>")
+    assert neighbours.nearest(empty, F.col("vec_id") % 50 == 0).count() == 0
+    assert neighbours.nearest(empty.limit(0), F.lit(True)).count() == 0
+
+
+def test_more_languages_than_fit_in_a_byte(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(f"{a}{b}{a}{a}{b} " * 20, a + b) for a in letters for b in letters[:11]]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify(table, language.learn(table)).collect()
+    assert len({r["lang"] for r in found}) == 286
+    assert sum(r["lang"] == r["lang_pred"] for r in found) > 270
+
+
 def test_archives_read_back_what_was_written(spark, scratch_dir):
     warc.register(spark)
     rows = [("a", "response", "http://x/1", "2020-01-01T00:00:00Z", None, None, 0, bytearray(b"")),
