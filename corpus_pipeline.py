@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.llm import exact_dedup, jobs, language, mixing, pieces, simhash
-from parcelscope.llm.scratch import written
+from parcelscope.llm.scratch import emptied, new_folder, numbered, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language; those without letters go."""
-    found = language.identify(docs, jobs.learn_languages(docs))
-    return found.filter(found["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+    plain, name = numbered(docs)
+    found = language.identify(plain, jobs.learn_languages(docs), name["text"])
+    return (found.filter(found["lang_pred"] != language.UNDETERMINED)
+            .select(*name.values()).toDF(*docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,5 +55,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a delivery."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, folder), "stage")
+        path = new_folder(spark, "stage")
+        with emptied(spark):
+            docs = written(stage(spark, docs, folder), "stage", path)
     return docs
