@@ -8,10 +8,11 @@ maximisation on a part of the texts whose own counts are taken out first
 (deleted interpolation).
 
 Texts are cut into slices of a few megabytes, stored as numbers. A slice asks
-for the counts of its distinct n-grams, named by 64-bit hashes. The questions
-are dealt out by ranges of hashes, added up, and answered slice by slice. So a
-frequent n-gram costs one number per slice, and no count is dropped or
-estimated.
+for the counts of its distinct n-grams, named by hashes. The questions are
+dealt out by ranges of hashes, added up, and answered slice by slice. So a
+frequent n-gram costs one number per slice, and no count is dropped. Hashes of
+words have 64 bits; those of longer n-grams have 20 more than it takes to
+number the corpus, so that at any size about one in a million shares its count.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ BLANKS = " \t\n\v\f\r"
 DELETED, DELETED_SEED = 0.05, 11
 #: Classes of how often a context was seen: by powers of 2.
 LEVELS = 16
+#: Bytes of text in a slice; a longer text is a slice of its own.
+SLICE_BYTES = 4 << 20
+#: Bits by which hashes of n-grams exceed what would number the words of the corpus.
+SPARE_BITS = 20
 #: Words of the corpus per range of hashes.
 RANGE_WORDS = 1 << 20
 #: Texts that the weights are learned on count beside this many imagined ones with equal weights.
@@ -68,17 +73,18 @@ def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded(pc.split_pattern_regex(texts, f"[{BLANKS}]+"))
 
 
-def gram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+def gram_keys(words: np.ndarray, starts: np.ndarray, order: int, bits: int) -> np.ndarray:
     """Hashes of the 1- to ``order``-grams that end at each word; 0 where a text is too short.
 
-    Hashes of words are odd, those of longer n-grams even.
+    Hashes of words are odd. Those of longer n-grams are even, with ``bits`` bits in use.
     """
+    spare = np.uint64(max(1, 64 - bits))
     place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
     keys = [words]
     for size in range(1, order):
         mixed = np.roll(keys[-1], 1) * FACTORS[0] + words
         mixed = (mixed ^ mixed >> np.uint64(32)) * FACTORS[1]
-        mixed = (mixed ^ mixed >> np.uint64(29)) << np.uint64(1)
+        mixed = (mixed ^ mixed >> np.uint64(29)) >> spare << spare
         keys.append(np.where(place >= size, mixed, np.uint64(0)))
     return np.stack(keys)
 
@@ -104,14 +110,14 @@ def store_slices(docs: DataFrame, learned: Column, id_col: str, text_col: str) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apart = []
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             deleted = batch.column(3)
             apart.append(batch.filter(deleted))
             rest = batch.filter(pc.invert(deleted))
             if rest.num_rows:
                 yield encode(rest, False)
         if apart and (joined := pa.Table.from_batches(apart).combine_chunks()).num_rows:
-            for batch in slices(iter(joined.to_batches()), 1):
+            for batch in slices(iter(joined.to_batches()), 1, SLICE_BYTES):
                 yield encode(batch, True)
 
     known = F.coalesce(learned, F.lit(False))
@@ -133,16 +139,16 @@ class Slice:
     learned: np.ndarray  # by word
 
 
-def open_slice(row: dict, order: int) -> Slice:
+def open_slice(row: dict, order: int, bits: int) -> Slice:
     starts = offsets(np.array(row["lengths"]))
     words = unpack(row["hashes"], np.uint64)[unpack(row["codes"], np.uint32)]
-    keys = gram_keys(words, starts, order)
+    keys = gram_keys(words, starts, order, bits)
     distinct, at = np.unique(keys, return_inverse=True)
     return Slice(distinct, at.reshape(keys.shape), starts,
                  np.repeat(np.array(row["learned"], bool), np.diff(starts)))
 
 
-def count_grams(stored: DataFrame, order: int, ranges: int) -> DataFrame:
+def count_grams(stored: DataFrame, order: int, bits: int, ranges: int) -> DataFrame:
     """Answer every slice's distinct n-grams with their number in all learned texts.
 
     One row per ``slice`` and ``range`` of hashes: ``counts`` in the order of
@@ -153,7 +159,7 @@ def count_grams(stored: DataFrame, order: int, ranges: int) -> DataFrame:
         width = np.uint64((1 << 64) // ranges + 1)
         for batch in batches:
             for row in batch.to_pylist():
-                own = open_slice(row, order)
+                own = open_slice(row, order, bits)
                 times = np.bincount(own.at[:, own.learned].ravel(), minlength=len(own.keys))
                 which = own.keys // width
                 cuts = np.concatenate([[0], np.nonzero(np.diff(which))[0] + 1, [len(which)]])
@@ -253,7 +259,8 @@ def score(docs: DataFrame, learned: Column, order: int = 3, id_col: str = "doc_i
         F.sum("words"), F.sum("learned_words"),
         F.sum(F.when(F.col("deleted"), F.col("learned_words")))).first())
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), asked // RANGE_WORDS)
-    counts = count_grams(stored, order, ranges)
+    bits = asked.bit_length() + SPARE_BITS
+    counts = count_grams(stored, order, bits, ranges)
     distinct = int(counts.agg(F.sum("distinct")).first()[0] or 0)
 
     def joined(answers: pa.Table, column: str) -> np.ndarray:
@@ -263,7 +270,7 @@ def score(docs: DataFrame, learned: Column, order: int = 3, id_col: str = "doc_i
     def foresee(texts: pa.Table, answers: pa.Table) -> pa.Table:
         parts = []
         for row in texts.to_pylist():
-            own = open_slice(row, order)
+            own = open_slice(row, order, bits)
             level, shares = estimates(own, joined(answers, "kept"), words - deleted_words, distinct)
             parts.append(pa.table([level, *shares], names))
         return pa.concat_tables(parts)
@@ -277,7 +284,7 @@ def score(docs: DataFrame, learned: Column, order: int = 3, id_col: str = "doc_i
     def rate(texts: pa.Table, answers: pa.Table) -> pa.Table:
         parts = []
         for row in texts.to_pylist():
-            own, found = open_slice(row, order), joined(answers, "counts")
+            own, found = open_slice(row, order, bits), joined(answers, "counts")
             level, shares = estimates(own, found, words, distinct)
             times, first = found[own.at[0]], own.starts[:-1]
             base = np.log10((times + 0.5) / (words + 0.5 * (distinct + 1)))
