@@ -27,9 +27,13 @@ def nearest_of_age(sites: DataFrame, offers: DataFrame, wanted: int, years: int,
     most ``years`` apart count, equal distances go to the lesser ``pid``. Returns
     the site and ``found``, an array of (``distance``, ``pid``, ``price``) in order.
     """
-    extent = sites.agg(F.count(F.lit(1)), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
-    span = max(extent[2] - extent[1], extent[4] - extent[3], 1e-6) if extent[0] else 1.0
-    size = span / max(1.0, extent[0] ** 0.5)
+    middle = [F.percentile_approx(c, [0.05, 0.95]) for c in ("lat", "lon")]
+    extent = sites.agg(F.count(F.lit(1)), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"), *middle).first()
+    span, size = 1.0, 1.0
+    if extent[0]:
+        span = max(extent[2] - extent[1], extent[4] - extent[3], 1e-6)
+        # Cells suit the spacing where most sites are, however far off single ones lie.
+        size = max(extent[5][1] - extent[5][0], extent[6][1] - extent[6][0], span * 1e-6) / extent[0] ** 0.5
     steps = F.array(*[F.lit(s) for s in (-1, 0, 1)])
     place = Window.partitionBy(*SITE).orderBy("distance", "pid")
     done, pending = [], sites
@@ -63,6 +67,7 @@ def nearest_of_age(sites: DataFrame, offers: DataFrame, wanted: int, years: int,
         if pending.isEmpty():
             break
         size *= growth
+        growth *= 2  # the few sites that are left lie ever farther apart
     return reduce(DataFrame.unionByName, done)
 
 

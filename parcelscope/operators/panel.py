@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import (
@@ -213,22 +213,19 @@ def yearly_value_change(tax: DataFrame, excluded: Sequence[str] = EXCLUDED_ZONIN
     """Per property and report year, the greatest total and its change from the year before.
 
     One row per ``(pid, report_year)`` of the kept assessments; ``prev_total`` is
-    the same property's total of ``report_year - 1``, found by an equi-join on
-    ``(pid, report_year)`` rather than a window, so no property's history has to
-    sit in one task.
+    the same property's total of ``report_year - 1``. The rows are dealt out by
+    property once, which serves both the yearly totals and the look back.
     """
     per_year = (
         exclude_zoning(tax, excluded)
         .where(F.col("pid").isNotNull() & F.col("report_year").isNotNull())
+        .select("pid", "report_year", total_value().alias("total"))
+        .repartition("pid")
         .groupBy("pid", "report_year")
-        .agg(F.max(total_value()).alias("total"))
+        .agg(F.max("total").alias("total"))
     )
-    previous = per_year.select(
-        "pid",
-        (F.col("report_year") + 1).alias("report_year"),
-        F.col("total").alias("prev_total"),
-    )
-    joined = per_year.join(previous, ["pid", "report_year"], "left")
+    year_before = Window.partitionBy("pid").orderBy("report_year").rangeBetween(-1, -1)
+    joined = per_year.withColumn("prev_total", F.max("total").over(year_before))
     change = F.col("total") - F.col("prev_total")
     return joined.select(
         "pid", "report_year", "total", "prev_total",

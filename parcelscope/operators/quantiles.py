@@ -88,3 +88,24 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 1
         F.raise_error(F.lit("exact_median: quantile window missed the middle ranks")).cast("double"),
     )
     return picked.select(*by, checked.alias(out))
+
+
+def least_with_share_below(df: DataFrame, value: str, percent: int, accuracy: int = 10000) -> float | None:
+    """The least ``value`` that at least ``percent`` percent of all non-NULL values lie below.
+
+    None if there is no such value. A quantile sketch brackets it; only the
+    distinct values in the bracket are ranked.
+    """
+    values = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    bracket = [min(1.0, max(0.0, percent / 100 + side * 3 / accuracy)) for side in (-1, 1)]
+    n, bounds = values.agg(F.count(F.lit(1)), F.percentile_approx("_v", bracket, accuracy)).first()
+    if not n:
+        return None
+    low, high = bounds
+    below, above = values.agg(F.count_if(F.col("_v") < low), F.min(F.when(F.col("_v") > high, F.col("_v")))).first()
+    inside = values.where(F.col("_v").between(low, high)).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("_c").over(earlier), F.lit(0)) + below
+    found = inside.select("_v", rank.alias("_below")).where(F.col("_below") * 100 >= percent * n).agg(
+        F.min("_v")).first()[0]
+    return found if found is not None else above

@@ -6,7 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.plans import cpi, deliveries, forecast, ingest, location, market, study, valuation
+from parcelscope.plans import (
+    cpi,
+    deliveries,
+    forecast,
+    ingest,
+    location,
+    market,
+    places,
+    records,
+    study,
+    valuation,
+)
 from parcelscope.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -90,6 +101,15 @@ JOBS: dict[str, Job] = {
     "interpolate_addresses": market.interpolate_addresses,
     "appraise_by_comparables": market.appraise_by_comparables,
     "station_premium_model": market.station_premium_model,
+    # Places and records over time
+    "place_misspelt_addresses": places.place_misspelt_addresses,
+    "value_clustering": places.value_clustering,
+    "growth_districts": places.growth_districts,
+    "station_effect_by_value_level": places.station_effect_by_value_level,
+    "settled_assessments": records.settled_assessments,
+    "property_attribute_history": records.property_attribute_history,
+    "value_and_tax_summary": records.value_and_tax_summary,
+    "real_value_trend": records.real_value_trend,
     # Text in and out
     "load_text_deliveries": deliveries.load_text_deliveries,
     "load_undescribed_text": deliveries.load_undescribed_text,

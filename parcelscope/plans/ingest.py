@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators import quality as Q
-from parcelscope.plans.storage import delivery_path, output_path, write_once
+from parcelscope.plans.storage import output_path
 from parcelscope.plans.valuation import panel
 from parcelscope.sources.schemas import TAX_REPORT_SCHEMA
-from parcelscope.sources.sinks import read_csv, replace_partition, write_csv
+from parcelscope.sources.sinks import read_csv, write_csv
 from parcelscope.sources.tables import Inputs
+from parcelscope.sources.yearly import holds_years, load_years, read_years
 
 
 def stored_tax_report(spark: SparkSession, path: str) -> DataFrame:
@@ -25,19 +26,21 @@ def ingest_tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tax_report(spark, path)
 
 
-def load_report_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Load ``year``'s delivery into its own partition of the stored report.
+def load_report_year(spark: SparkSession, data_dir: str, year: int = 2023,
+                     delivery: str | None = None) -> DataFrame:
+    """Replace ``year`` in the stored report of ``data_dir`` by that year's rows of ``delivery``.
 
-    The first load of a delivery stores the whole report. After that a load
-    replaces exactly one partition; other years' files are never rewritten, and
-    a load that is stopped leaves the earlier, complete table.
+    ``delivery`` is a folder with a tax report, by default ``data_dir`` as it is
+    now; it may hold that one year only. The first load stores the other years
+    of ``data_dir``; later ones never read or touch them. A load that is stopped
+    leaves the table as it was.
     """
-    path = delivery_path(spark, data_dir, "tax_report_by_year")
-    tax = Inputs(spark, data_dir).tax_report()
+    path = output_path(spark, data_dir, "tax_report_by_year")
     same_year = F.col("report_year").eqNullSafe(F.lit(year))
-    write_once(tax, path, ("report_year",))
-    replace_partition(tax.where(same_year), path, "report_year")
-    return stored_tax_report(spark, path)
+    if not holds_years(spark, path):
+        load_years(Inputs(spark, data_dir).tax_report().where(~same_year), path)
+    load_years(Inputs(spark, delivery or data_dir).tax_report().where(same_year), path, [year])
+    return read_years(spark, path, TAX_REPORT_SCHEMA)
 
 
 def export_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,15 +78,19 @@ def appraise_by_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     return appraise(materialize(priced.join(placed, "pid").select("pid", "price", "built", "at.*")))
 
 
-def station_premium_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effect of station distance and construction year on log value within postal areas."""
+def station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log value, station distance, construction year and area of every located, priced property."""
     full = materialize(panel(spark, data_dir, drop_null_fsa=False))
     near = G.nearest_station(located(spark, data_dir, full), Inputs(spark, data_dir).transit_stations())
     values = full.where("fsa is not null and price_2023 > 0 and year_built > 0").select(
         "pid", "fsa", F.log("price_2023").alias("log_price"), F.col("year_built").cast("double"))
-    rows = near.where("pid is not null and distance is not null").select("pid", "distance").join(
+    return near.where("pid is not null and distance is not null").select("pid", "distance").join(
         values, "pid")
-    return S.within_fit(rows, "log_price", "distance", "year_built", "fsa")
+
+
+def station_premium_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of station distance and construction year on log value within postal areas."""
+    return S.within_fit(station_observations(spark, data_dir), "log_price", "distance", "year_built", "fsa")
 
 
 def forecast_scorecard_2024(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -674,6 +674,68 @@ LOAD_TEXT_DELIVERIES_SQL = "\nUNION ALL\n".join(
     for table, schema in SCHEMAS.items())
 
 
+SETTLED_ASSESSMENTS_SQL = """
+WITH own AS (
+  SELECT DISTINCT pid, report_year, current_land_value + current_improvement_value AS total
+  FROM tax_report WHERE pid IS NOT NULL AND report_year IS NOT NULL
+), word AS (
+  SELECT DISTINCT pid, report_year - 1 AS report_year, previous_land_value + previous_improvement_value AS total
+  FROM tax_report WHERE previous_land_value + previous_improvement_value IS NOT NULL
+), years AS (
+  SELECT pid, report_year, count(total) AS versions, max(total) AS open,
+    (SELECT max(w.total) FROM word w WHERE w.pid = o.pid AND w.report_year = o.report_year) AS restated,
+    (SELECT max(w.total) FROM word w JOIN own v USING (pid, report_year, total)
+     WHERE w.pid = o.pid AND w.report_year = o.report_year) AS confirmed
+  FROM own o GROUP BY pid, report_year
+)
+SELECT pid, report_year, versions, coalesce(confirmed, restated, open) AS total,
+  CASE WHEN confirmed IS NOT NULL THEN 'confirmed' WHEN restated IS NOT NULL THEN 'restated' ELSE 'open' END AS status
+FROM years"""
+
+PROPERTY_ATTRIBUTE_HISTORY_SQL = """
+WITH long AS (
+  UNPIVOT (
+    SELECT pid, report_year, """ + ", ".join(
+        [f"""nullif({"replace(" if name == "property_postal_code" else ""}trim(replace(upper({name}), chr(160), ' '))
+        {", ' ', '')" if name == "property_postal_code" else ""}, '') AS {name}"""
+         for name in ("legal_type", "zoning_district", "zoning_classification", "street_name",
+                      "property_postal_code", "neighbourhood_code")]
+        + [f"CAST(nullif({name}, 0) AS VARCHAR) AS {name}"
+           for name in ("to_civic_number", "year_built", "big_improvement_year")]) + """
+    FROM tax_report WHERE pid IS NOT NULL
+  ) ON COLUMNS(* EXCLUDE (pid, report_year)) INTO NAME attribute VALUE value
+), yearly AS (
+  SELECT pid, attribute, report_year, min(value) AS value FROM long GROUP BY ALL
+), changes AS (
+  SELECT *, lag(value) OVER w AS before,
+    CASE WHEN value IS DISTINCT FROM lag(value) OVER w THEN 1 ELSE 0 END AS new
+  FROM yearly WINDOW w AS (PARTITION BY pid, attribute ORDER BY report_year)
+), runs AS (
+  SELECT *, sum(new) OVER (PARTITION BY pid, attribute ORDER BY report_year) AS run FROM changes
+)
+SELECT pid, attribute, min(report_year) AS first_year, max(report_year) AS last_year, min(value) AS value,
+  max(CASE WHEN new = 1 THEN before END) AS previous_value
+FROM runs GROUP BY pid, attribute, run"""
+
+VALUE_AND_TAX_SUMMARY_SQL = """
+WITH once AS (
+  SELECT report_year AS y, substr(property_postal_code, 1, 3) AS f, zoning_classification AS z,
+    current_land_value + current_improvement_value AS total, tax_levy
+  FROM (SELECT DISTINCT * FROM tax_report)
+), levels AS (
+  """ + " UNION ALL ".join(f"""
+  SELECT '{level}' AS level, y, {f} AS f, {z} AS z, count(*) AS n, CAST(sum(total) AS BIGINT) AS v,
+    CAST(sum(tax_levy) AS BIGINT) AS l, sum(tax_levy) FILTER (total IS NOT NULL) * 1000.0
+      / nullif(sum(total) FILTER (tax_levy IS NOT NULL), 0) AS rate
+  FROM once GROUP BY y{groups}""" for level, f, z, groups in (
+      ("year", "NULL", "NULL", ""), ("area", "f", "NULL", ", f"), ("class", "NULL", "z", ", z"),
+      ("area_class", "f", "z", ", f, z"))) + """
+)
+SELECT a.level, a.y AS report_year, a.f AS fsa, a.z AS zoning_classification, a.n, a.v AS total_value,
+  a.l AS total_levy, a.rate AS tax_rate, a.v / nullif(b.v, 0) AS value_share, a.l / nullif(b.l, 0) AS levy_share
+FROM levels a JOIN levels b ON b.level = 'year' AND a.y IS NOT DISTINCT FROM b.y"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     return {
@@ -738,4 +800,7 @@ def oracle_queries() -> dict[str, str]:
         "interpolate_addresses": INTERPOLATE_ADDRESSES_SQL,
         "appraise_by_comparables": APPRAISE_BY_COMPARABLES_SQL,
         "load_text_deliveries": LOAD_TEXT_DELIVERIES_SQL,
+        "settled_assessments": SETTLED_ASSESSMENTS_SQL,
+        "property_attribute_history": PROPERTY_ATTRIBUTE_HISTORY_SQL,
+        "value_and_tax_summary": VALUE_AND_TAX_SUMMARY_SQL,
     }

@@ -58,14 +58,38 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{shared_root(spark)}/parcelscope-{__version__}/{delivery_tag(data_dir)}/{name}"
 
 
+def delivered_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``path`` and ``state``, which changes with size and time, of all files under ``pattern``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    return files.select("path", F.xxhash64("length", "modificationTime").alias("state"))
+
+
+def stream_path(spark: SparkSession, data_dir: str, name: str, pattern: str) -> str:
+    """Folder for the output and checkpoint of a stream over the files named like ``pattern``.
+
+    It stays the same while files arrive or go. A stream reads a file only
+    once, so when one that it has seen was replaced under its name, the stream
+    starts over in a new folder and its result is that of the files as they are.
+    """
+    root, number = output_path(spark, data_dir, name), 0
+    now = delivered_files(spark, f"{data_dir.rstrip('/')}/{pattern}")
+    while table_exists(spark, f"{root}/{number}/files"):
+        seen = spark.read.parquet(f"{root}/{number}/files")
+        if now.join(seen.withColumnRenamed("state", "before"), "path").where("state <> before").isEmpty():
+            now = now.join(seen, "path", "left_anti")
+            break
+        number += 1
+    now.write.mode("append").parquet(f"{root}/{number}/files")
+    return f"{root}/{number}"
+
+
 def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of an output that later runs reuse, for the delivery as it is now.
 
     The name, size and time of every file in ``data_dir`` decide it, so a
     delivery that is replaced in place never meets results of the old one.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
-             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    files = delivered_files(spark, data_dir).select(F.xxhash64("path", "state").alias("file"))
     count, state = files.agg(F.count("file"), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
     return output_path(spark, data_dir, f"{name}-{count}-{state & 0xFFFFFFFFFFFFFFFF:016x}")
 

@@ -45,13 +45,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     ]
     return raw.select(*cols)
 
-
-def replace_partition(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite only the partitions of ``column`` present in ``df`` at ``path``.
-
-    Uses dynamic partition overwrite: the new files are staged and swapped in
-    at job commit, so other partitions never change and a failed load leaves
-    the old partition in place.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))

@@ -16,7 +16,7 @@ from parcelscope.operators import geo as G
 from parcelscope.operators.panel import exclude_zoning
 from parcelscope.operators.quality import row_digest
 from parcelscope.plans import location
-from parcelscope.plans.storage import delivery_path, output_path, write_once
+from parcelscope.plans.storage import delivery_path, stream_path, write_once
 from parcelscope.sources.schemas import TAX_REPORT_COLUMNS, TAX_REPORT_SCHEMA
 from parcelscope.sources.tables import Inputs
 from parcelscope.streaming.operators import (
@@ -42,10 +42,13 @@ DUPLICATE_KEYS_SCHEMA = T.StructType([
 ])
 
 
-def _tax_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tax_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The delivery's tax report as a stream, and the folder where job ``name`` keeps its progress."""
     inputs = Inputs(spark, data_dir)
     fmt = inputs.format_of("tax_report")
-    return tax_report_stream(spark, data_dir, f"tax_report*.{fmt}", fmt, inputs.raw("tax_report").schema)
+    pattern = f"tax_report*.{fmt}"
+    rows = tax_report_stream(spark, data_dir, pattern, fmt, inputs.raw("tax_report").schema)
+    return rows, stream_path(spark, data_dir, name, pattern)
 
 
 def ingest_stream(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
@@ -64,8 +67,8 @@ def ingest_stream(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
 
 def stream_ingest_tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest tax-report files as they land into a year-partitioned table."""
-    base = output_path(spark, data_dir, "stream_tax_report")
-    return ingest_stream(_tax_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
+    rows, base = _tax_stream(spark, data_dir, "stream_tax_report")
+    return ingest_stream(rows, f"{base}/table", f"{base}/checkpoint")
 
 
 def area_averages(rows: DataFrame) -> DataFrame:
@@ -77,9 +80,8 @@ def area_averages(rows: DataFrame) -> DataFrame:
 
 def stream_area_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously updated count and average total per report year and area."""
-    base = output_path(spark, data_dir, "stream_area_averages")
-    stream_aggregate(area_averages(_tax_stream(spark, data_dir)), f"{base}/snapshots",
-                     f"{base}/checkpoint")
+    rows, base = _tax_stream(spark, data_dir, "stream_area_averages")
+    stream_aggregate(area_averages(rows), f"{base}/snapshots", f"{base}/checkpoint")
     return latest_snapshot(spark, f"{base}/snapshots", ["report_year", "fsa"], AREA_AVERAGES_SCHEMA)
 
 
@@ -96,14 +98,13 @@ def key_versions(rows: DataFrame) -> DataFrame:
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property-year keys seen more than once in the stream, with their versions."""
-    base = output_path(spark, data_dir, "stream_duplicate_keys")
+    rows, base = _tax_stream(spark, data_dir, "stream_duplicate_keys")
 
     def repeated(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("n") > 1).select(
             "pid", "report_year", "n", F.size("_versions").cast("bigint").alias("versions"))
 
-    stream_aggregate(key_versions(_tax_stream(spark, data_dir)), f"{base}/snapshots",
-                     f"{base}/checkpoint", keep=repeated)
+    stream_aggregate(key_versions(rows), f"{base}/snapshots", f"{base}/checkpoint", keep=repeated)
     return latest_snapshot(spark, f"{base}/snapshots", ["pid", "report_year"], DUPLICATE_KEYS_SCHEMA)
 
 

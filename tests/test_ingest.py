@@ -1,11 +1,14 @@
 """Loading, reloading and exporting tables."""
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelscope.plans import ingest
 from parcelscope.sources.schemas import TAX_REPORT_SCHEMA
 from parcelscope.sources.sinks import read_csv, write_csv
 from parcelscope.sources.tables import Inputs, bind_by_position
+from parcelscope.sources.yearly import load_years, read_years
 from tests.compare import norm_rows
 from tests.conftest import data_root
 
@@ -38,6 +41,31 @@ def test_reloading_a_year_leaves_other_years(spark):
     assert norm_rows(again.collect()) == delivered
 
 
+def test_a_delivery_of_one_year_replaces_that_year_only(spark, scratch_dir):
+    tax = Inputs(spark, f"{data_root()}/odd").tax_report()
+    tax.write.parquet(f"{scratch_dir}/all/tax_report.parquet")
+    revised = tax.where("report_year = 2023").withColumn("tax_levy", F.lit(7).cast("long"))
+    revised.write.parquet(f"{scratch_dir}/new/tax_report.parquet")
+    before = ingest.load_report_year(spark, f"{scratch_dir}/all")
+    others = {f for f in before.inputFiles() if "report_year=2023" not in f}
+    assert norm_rows(before.collect()) == norm_rows(tax.collect())
+    after = ingest.load_report_year(spark, f"{scratch_dir}/all", 2023, f"{scratch_dir}/new")
+    assert {f for f in after.inputFiles() if "report_year=2023" not in f} == others
+    want = tax.where("report_year <> 2023").unionByName(revised)
+    assert norm_rows(after.collect()) == norm_rows(want.collect())
+
+
+def test_a_stopped_load_leaves_the_table(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, 2020), (2, 2021)], "n int, report_year int")
+    load_years(rows, scratch_dir)
+    broken = rows.where("n = 2").withColumn("n", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        load_years(broken, scratch_dir, [2021])
+    assert norm_rows(read_years(spark, scratch_dir, rows.schema).collect()) == [(1, 2020), (2, 2021)]
+    load_years(rows.limit(0), scratch_dir, [2020])
+    assert norm_rows(read_years(spark, scratch_dir, rows.schema).collect()) == [(2, 2021)]
+
+
 def test_text_delivery_binds_by_position(spark, scratch_dir):
     import os
 

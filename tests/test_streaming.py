@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.operators import geo as G
@@ -10,6 +11,7 @@ from parcelscope.operators import quality as Q
 from parcelscope.operators.panel import address_export, valuation_panel
 from parcelscope.operators.index import inflation_rates
 from parcelscope.sources.tables import Inputs
+from parcelscope.streaming import jobs
 from parcelscope.streaming.jobs import (
     AREA_AVERAGES_SCHEMA,
     DUPLICATE_KEYS_SCHEMA,
@@ -101,3 +103,25 @@ def test_stream_locate_withdraws_geocoded_rows(spark, scratch_dir):
                         f"{scratch_dir}/ckpt")
     want = G.locate(export, register, inputs.geocodes())
     assert norm_rows(got.collect()) == norm_rows(want.collect())
+
+
+@pytest.mark.parametrize("job, count", [
+    (jobs.stream_ingest_tax_report, lambda df: df.count()),
+    (jobs.stream_area_averages, lambda df: df.agg({"n": "sum"}).first()[0]),
+    (jobs.stream_duplicate_keys, lambda df: df.agg({"n": "sum"}).first()[0])])
+def test_streams_follow_files_that_are_replaced(spark, scratch_dir, job, count):
+    tax = Inputs(spark, f"{data_root()}/odd").tax_report().where(
+        "zoning_classification = 'One-Family Dwelling' and property_postal_code is not null").limit(50)
+    tax = spark.createDataFrame(tax.collect(), tax.schema).where("pid is not null")
+
+    def deliver(name, copies):
+        rows = tax.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
+        pq.write_table(rows.toArrow(), f"{scratch_dir}/{name}")
+        return rows.count()
+
+    first = deliver("tax_report.parquet", 2)
+    assert count(job(spark, scratch_dir)) == first == count(job(spark, scratch_dir))
+    again = deliver("tax_report.parquet", 3)
+    assert count(job(spark, scratch_dir)) == again
+    more = deliver("tax_report_late.parquet", 2)
+    assert count(job(spark, scratch_dir)) == again + more
