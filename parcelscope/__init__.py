@@ -9,4 +9,4 @@ values with a random forest.  Every step is a DataFrame operator that runs
 distributed; the jobs in ``parcelscope.plans`` compose them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,6 +2,7 @@
 
     python -m parcelscope area_price_report /data/delivery-2024
     python -m parcelscope valuation_panel /data/delivery-2024 --out /shared/panel
+    python -m parcelscope area_price_report /data/delivery-2024 --out /shared/areas --format csv
     python -m parcelscope --list
 """
 
@@ -12,13 +13,15 @@ import sys
 
 from parcelscope.plans.catalog import JOBS
 from parcelscope.session import build_session
+from parcelscope.sources.sinks import write_csv
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="parcelscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
-    parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--out", help="write the result here instead of showing it")
+    parser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="form of --out")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -32,7 +35,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("need a known job name and a data folder")
     spark = build_session()
     result = JOBS[args.job](spark, args.data_dir)
-    if args.out:
+    if args.out and args.format == "csv":
+        write_csv(result, args.out)
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)

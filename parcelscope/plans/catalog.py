@@ -118,6 +118,7 @@ JOBS: dict[str, Job] = {
     "stream_ingest_tax_report": streams.stream_ingest_tax_report,
     "stream_area_averages": streams.stream_area_averages,
     "stream_duplicate_keys": streams.stream_duplicate_keys,
+    "stream_value_jump_alerts": streams.stream_value_jump_alerts,
     "stream_locate_properties": streams.stream_locate_properties,
     # The whole study
     "valuation_study_run": study.valuation_study_run,

@@ -19,6 +19,8 @@ from pyspark.sql.utils import AnalysisException
 
 from parcelscope import __version__
 
+#: Input tables of a delivery, on which stored results depend.
+TABLES = ("tax_report", "cpi_monthly", "address_points", "geocodes", "transit_stations")
 OUTPUT_CONF = "spark.parcelscope.outputDir"
 
 
@@ -86,10 +88,10 @@ def stream_path(spark: SparkSession, data_dir: str, name: str, pattern: str) ->
 def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of an output that later runs reuse, for the delivery as it is now.
 
-    The name, size and time of every file in ``data_dir`` decide it, so a
+    The name, size and time of every file of the input tables decide it, so a
     delivery that is replaced in place never meets results of the old one.
     """
-    files = delivered_files(spark, data_dir).select(F.xxhash64("path", "state").alias("file"))
+    files = delivered_files(spark, f"{data_dir.rstrip('/')}/{{{','.join(TABLES)}}}.*").select(F.xxhash64("path", "state").alias("file"))
     count, state = files.agg(F.count("file"), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
     return output_path(spark, data_dir, f"{name}-{count}-{state & 0xFFFFFFFFFFFFFFFF:016x}")
 

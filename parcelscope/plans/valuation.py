@@ -11,15 +11,32 @@ from parcelscope.operators import reports as R
 from parcelscope.operators import stats as S
 from parcelscope.operators.sampling import hash_sample
 from parcelscope.plans import cpi
-from parcelscope.plans.storage import output_path, write_table
+from parcelscope.plans.storage import (
+    delivery_path,
+    is_complete,
+    output_path,
+    write_once,
+    write_table,
+)
 from parcelscope.sources.tables import Inputs
 
 
-def panel(spark: SparkSession, data_dir: str, drop_null_fsa: bool = True) -> DataFrame:
-    """The 2023-anchored panel, unwritten (``drop_null_fsa=False`` keeps rows without an area)."""
+def built_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2023-anchored panel, rows without an area included, as a plan over the raw tables."""
     tax = Inputs(spark, data_dir).tax_report()
-    return P.valuation_panel(tax, cpi.rates(spark, data_dir), 2023, (2022, 2021, 2020), 2019,
-                             drop_null_fsa)
+    return P.valuation_panel(tax, cpi.rates(spark, data_dir), 2023, (2022, 2021, 2020), 2019, False)
+
+
+def panel(spark: SparkSession, data_dir: str, drop_null_fsa: bool = True) -> DataFrame:
+    """The 2023-anchored panel (``drop_null_fsa=False`` keeps rows without an area).
+
+    The first job that needs it stores it for the delivery; all others read it
+    from there, so their plans don't scan the tax report.
+    """
+    path = delivery_path(spark, data_dir, "panel")
+    full = (spark.read.parquet(path) if is_complete(spark, path)
+            else write_once(built_panel(spark, data_dir), path))
+    return full.where(F.col("fsa").isNotNull()) if drop_null_fsa else full
 
 
 def valuation_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Files have a header line. A quoted empty field is '', an unquoted one NULL, and
 quoted fields may hold delimiters, quotes and line breaks. Since lines can
-break inside a field, a file is read by one task; deliver large tables as a
-folder of part files.
+break inside a field, a file is read by one task. Where a session sets
+``spark.parcelscope.text.oneLineRecords`` to true, no field may hold a line
+break, and many tasks read parts of a file.
 """
 
 from __future__ import annotations
@@ -15,15 +16,18 @@ from pyspark.sql import functions as F
 
 from parcelscope.sources.sinks import CSV_OPTIONS, EMPTY_MARK
 
+ONE_LINE_RECORDS = "spark.parcelscope.text.oneLineRecords"
 #: Types that a column of undescribed text can have, the first that fits wins.
 INTEGER = r"^-?[0-9]+\z"
 DECIMAL = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 SPARK_TYPES = {"integer": "bigint", "decimal": "double", "text": "string"}
 
 
-def text_options(sep: str) -> dict[str, str]:
+def text_options(spark: SparkSession, sep: str) -> dict[str, str]:
     """Reader options for text with a header; pass what is read through :func:`restored`."""
-    return dict(CSV_OPTIONS, sep=sep, emptyValue=EMPTY_MARK, multiLine="true", mode="PERMISSIVE")
+    one_line = spark.conf.get(ONE_LINE_RECORDS, "false").lower() == "true"
+    return dict(CSV_OPTIONS, sep=sep, emptyValue=EMPTY_MARK, multiLine=str(not one_line).lower(),
+                mode="PERMISSIVE")
 
 
 def restored(df: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def write_text(df: DataFrame, path: str, sep: str) -> None:
 
 def read_text(spark: SparkSession, path: str, sep: str) -> DataFrame:
     """Every cell of a delimited text table as text, under the names of its header."""
-    return restored(spark.read.options(**text_options(sep)).csv(path))
+    return restored(spark.read.options(**text_options(spark, sep)).csv(path))
 
 
 def inferred_types(df: DataFrame, overrides: Mapping[str, str] | None = None) -> dict[str, str]:

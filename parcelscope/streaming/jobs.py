@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from parcelscope.functions.columns import postal_prefix, total_value
 from parcelscope.operators import geo as G
@@ -108,6 +109,60 @@ def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot(spark, f"{base}/snapshots", ["pid", "report_year"], DUPLICATE_KEYS_SCHEMA)
 
 
+def value_extremes(rows: DataFrame) -> DataFrame:
+    """Streaming least and greatest total of each property in a year and in the year before.
+
+    Every row counts for its own year and, as the past, for the next. So the two
+    rows of a jump meet in one group, whichever comes first, and a group's state
+    is four numbers.
+    """
+    counted = rows.select("pid", "report_year", total_value().alias("total")).where(
+        "pid is not null and report_year is not null and total > 0")
+    sides = F.array(F.struct("report_year", "total", F.lit(None).cast("bigint").alias("past")),
+                    F.struct((F.col("report_year") + 1).alias("report_year"),
+                             F.lit(None).cast("bigint").alias("total"), F.col("total").alias("past")))
+    return counted.select("pid", F.inline(sides)).groupBy("pid", "report_year").agg(
+        F.min("total").alias("low"), F.max("total").alias("high"),
+        F.min("past").alias("past_low"), F.max("past").alias("past_high"))
+
+
+def raise_alerts(extremes: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Store one alert per property and year whose total more than doubled or halved.
+
+    An alert is stored with the batch that completes its pair of rows and left
+    out of later ones. A batch that is repeated after a stop replaces its own
+    alerts and is compared with those of earlier batches only.
+    """
+    spark = extremes.sparkSession
+    rose, fell = F.expr("high > 2 * past_low"), F.expr("2 * low < past_high")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        jumps = batch.where(rose | fell).select(
+            "pid", "report_year", F.when(rose, F.col("high")).otherwise(F.col("low")).alias("total"),
+            F.when(rose, F.col("past_low")).otherwise(F.col("past_high")).alias("prev_total"))
+        raised = alerts(spark, path).where(F.col("batch_id") < batch_id)
+        jumps.join(raised, ["pid", "report_year"], "left_anti").write.mode("overwrite").parquet(
+            f"{path}/batch_id={batch_id}")
+
+    run_to_end(extremes.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return alerts(spark, path).drop("batch_id")
+
+
+def alerts(spark: SparkSession, path: str) -> DataFrame:
+    schema = "pid string, report_year int, total bigint, prev_total bigint, batch_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def stream_value_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per property and year, raised as soon as rows show its value doubled or halved."""
+    rows, base = _tax_stream(spark, data_dir, "stream_value_jump_alerts")
+    return raise_alerts(value_extremes(rows), f"{base}/alerts", f"{base}/checkpoint")
+
+
 def locate_stream(addresses: DataFrame, register: DataFrame, geocodes: DataFrame,
                   path: str, checkpoint: str) -> DataFrame:
     """Locate streamed address rows: register pairs first, geocoder for rows without one.

@@ -49,7 +49,7 @@ def tax_report_stream(spark: SparkSession, folder: str, pattern: str = "tax_repo
 
     ``raw_schema`` is the delivered files' schema (by default the typed schema).
     """
-    options = text_options(TEXT_SEPARATORS["tax_report"]) if fmt == "csv" else None
+    options = text_options(spark, TEXT_SEPARATORS["tax_report"]) if fmt == "csv" else None
     raw = file_stream(spark, folder, pattern, raw_schema or TAX_REPORT_SCHEMA, fmt,
                       files_per_batch, options)
     return bind_by_position(restored(raw) if fmt == "csv" else raw, TAX_REPORT_SCHEMA)

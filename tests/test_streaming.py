@@ -125,3 +125,31 @@ def test_streams_follow_files_that_are_replaced(spark, scratch_dir, job, count):
     assert count(job(spark, scratch_dir)) == again
     more = deliver("tax_report_late.parquet", 2)
     assert count(job(spark, scratch_dir)) == again + more
+
+
+def test_alerts_are_raised_once_whatever_the_order_and_stops(spark, scratch_dir):
+    source = f"{data_root()}/odd/tax_report.parquet"
+    rows = [r for r in Inputs(spark, f"{data_root()}/odd").tax_report().selectExpr(
+        "pid", "report_year", "current_land_value + current_improvement_value as total").collect()
+        if r["pid"] is not None and (r["total"] or 0) > 0]
+    totals = {}
+    for r in rows:
+        totals.setdefault((r["pid"], r["report_year"]), set()).add(r["total"])
+    want = {}
+    for (pid, year), own in totals.items():
+        pairs = {(a, b) for a in own for b in totals.get((pid, year - 1), ()) if a > 2 * b or 2 * a < b}
+        if pairs:
+            want[pid, year] = pairs
+    assert want
+    for turn, order in enumerate([(0, 1, 2), (2, 0, 1)]):
+        landing, staged = f"{scratch_dir}/landing{turn}", f"{scratch_dir}/staged{turn}"
+        os.makedirs(landing)
+        os.makedirs(staged)
+        parts = land_parts(source, staged, 3)
+        for part in order:  # every start takes in one more file
+            os.link(parts[part], f"{landing}/{os.path.basename(parts[part])}")
+            stream = tax_report_stream(spark, landing, raw_schema=spark.read.parquet(source).schema)
+            found = jobs.raise_alerts(jobs.value_extremes(stream), f"{scratch_dir}/alerts{turn}",
+                                      f"{scratch_dir}/checkpoint{turn}").collect()
+        assert len(found) == len(want)
+        assert all((r["total"], r["prev_total"]) in want[r["pid"], r["report_year"]] for r in found)

@@ -1,9 +1,16 @@
 """Deliveries as delimited text: every value survives, and jobs read them like tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelscope.plans import deliveries, location, valuation
-from parcelscope.sources.text import inferred_types, read_text, read_undescribed, write_text
+from parcelscope.sources.text import (
+    ONE_LINE_RECORDS,
+    inferred_types,
+    read_text,
+    read_undescribed,
+    write_text,
+)
 from parcelscope.streaming import jobs as streams
 from tests.compare import norm_rows
 from tests.conftest import data_root
@@ -38,3 +45,18 @@ def test_jobs_read_text_like_tables(spark, job):
     tables = f"{data_root()}/odd"
     text = deliveries.write_text_delivery(spark, tables)
     assert norm_rows(job(spark, text).collect()) == norm_rows(job(spark, tables).collect())
+
+
+def test_one_line_records_are_read_in_parts(spark, scratch_dir):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("a"), F.lit("").alias("b"))
+    write_text(rows.coalesce(1), scratch_dir, ";")
+    settings = {ONE_LINE_RECORDS: "true", "spark.sql.files.maxPartitionBytes": "20000"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = read_text(spark, scratch_dir, ";")
+        assert found.rdd.getNumPartitions() > 1 and found.exceptAll(rows).isEmpty()
+        assert found.count() == 20_000
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
