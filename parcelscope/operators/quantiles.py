@@ -17,7 +17,7 @@ misses the middle ranks fails loudly instead of returning a wrong value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,11 +93,24 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, accuracy: int = 1
 def least_with_share_below(df: DataFrame, value: str, percent: int, accuracy: int = 10000) -> float | None:
     """The least ``value`` that at least ``percent`` percent of all non-NULL values lie below.
 
-    None if there is no such value. A quantile sketch brackets it; only the
-    distinct values in the bracket are ranked.
+    None if there is no such value.
+    """
+    return _least_where(df, value, percent / 100, lambda n, below, count: below * 100 >= percent * n, accuracy)
+
+
+def value_at_rank(df: DataFrame, value: str, rank: int, n: int, accuracy: int = 10000) -> float | None:
+    """The ``rank``-th least (from 1) of the ``n`` non-NULL values; None if there are fewer."""
+    return _least_where(df, value, rank / max(n, 1), lambda _, below, count: below + count >= rank, accuracy)
+
+
+def _least_where(df: DataFrame, value: str, near: float, holds: Callable[[int, Column, Column], Column],
+                 accuracy: int) -> float | None:
+    """The least value for which ``holds`` of all, those below and those equal, around a quantile.
+
+    A quantile sketch brackets it; only the distinct values in the bracket are ranked.
     """
     values = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    bracket = [min(1.0, max(0.0, percent / 100 + side * 3 / accuracy)) for side in (-1, 1)]
+    bracket = [min(1.0, max(0.0, near + side * 3 / accuracy)) for side in (-1, 1)]
     n, bounds = values.agg(F.count(F.lit(1)), F.percentile_approx("_v", bracket, accuracy)).first()
     if not n:
         return None
@@ -106,6 +119,6 @@ def least_with_share_below(df: DataFrame, value: str, percent: int, accuracy: in
     inside = values.where(F.col("_v").between(low, high)).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     earlier = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("_c").over(earlier), F.lit(0)) + below
-    found = inside.select("_v", rank.alias("_below")).where(F.col("_below") * 100 >= percent * n).agg(
-        F.min("_v")).first()[0]
+    found = inside.select("_v", "_c", rank.alias("_below")).where(
+        holds(n, F.col("_below"), F.col("_c"))).agg(F.min("_v")).first()[0]
     return found if found is not None else above

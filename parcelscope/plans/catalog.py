@@ -91,6 +91,7 @@ JOBS: dict[str, Job] = {
     "prediction_summary": forecast.prediction_summary,
     "prediction_error_by_area": forecast.prediction_error_by_area,
     "forest_feature_importance": forecast.forest_feature_importance,
+    "forecast_ranges_2024": forecast.forecast_ranges_2024,
     "forecast_scorecard_2024": market.forecast_scorecard_2024,
     # Market
     "price_index_by_month_rebased": market.price_index_by_month_rebased,
@@ -106,6 +107,7 @@ JOBS: dict[str, Job] = {
     "value_clustering": places.value_clustering,
     "growth_districts": places.growth_districts,
     "station_effect_by_value_level": places.station_effect_by_value_level,
+    "undominated_properties": places.undominated_properties,
     "settled_assessments": records.settled_assessments,
     "property_attribute_history": records.property_attribute_history,
     "value_and_tax_summary": records.value_and_tax_summary,

@@ -7,12 +7,17 @@ refitting.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators import forecast as M
 from parcelscope.operators import stats as S
+from parcelscope.operators.panel import yearly_value_change
+from parcelscope.operators.quantiles import value_at_rank
 from parcelscope.plans.storage import (
     delivery_path,
     is_complete,
@@ -22,6 +27,7 @@ from parcelscope.plans.storage import (
     write_table,
 )
 from parcelscope.plans.valuation import panel
+from parcelscope.sources.tables import Inputs
 
 MODEL_NAME = "forest_model"
 
@@ -131,3 +137,25 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each model input in the fitted forest (summing to 1)."""
     model = forest_model(spark, data_dir)
     return spark.createDataFrame(M.feature_importances(model), "feature string, importance double")
+
+
+def forecast_ranges_2024(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
+    """Every 2024 forecast with a range that held for ``coverage`` of the properties not trained on.
+
+    The range is as wide, in proportion, as the model's errors on the validation
+    rows; ``outcome`` is the 2024 report's total and ``inside`` whether it fell
+    into the range. With too few validation rows there is no range.
+    """
+    errors = materialize(holdout_predictions(spark, data_dir).where("truth > 0 and prediction > 0").select(
+        F.abs(F.log(F.col("prediction") / F.col("truth"))).alias("error")))
+    n = errors.count()
+    rank = math.ceil(Fraction(str(coverage)) * (n + 1))
+    width = value_at_rank(errors, "error", rank, n) if rank <= n else None
+    outcome = yearly_value_change(Inputs(spark, data_dir).tax_report()).where("report_year = 2024").select(
+        "pid", F.col("total").alias("outcome"))
+    times = F.lit(None if width is None else math.exp(width)).cast("double")
+    ranged = forest_forecast_2024(spark, data_dir).select(
+        "pid", "prediction_2024", (F.col("prediction_2024") / times).alias("low"),
+        (F.col("prediction_2024") * times).alias("high"))
+    return ranged.join(outcome, "pid", "left").withColumn(
+        "inside", F.col("outcome").between(F.col("low"), F.col("high")))

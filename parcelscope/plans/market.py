@@ -83,7 +83,7 @@ def station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     full = materialize(panel(spark, data_dir, drop_null_fsa=False))
     near = G.nearest_station(located(spark, data_dir, full), Inputs(spark, data_dir).transit_stations())
     values = full.where("fsa is not null and price_2023 > 0 and year_built > 0").select(
-        "pid", "fsa", F.log("price_2023").alias("log_price"), F.col("year_built").cast("double"))
+        "pid", "fsa", "price_2023", F.log("price_2023").alias("log_price"), F.col("year_built").cast("double"))
     return near.where("pid is not null and distance is not null").select("pid", "distance").join(
         values, "pid")
 

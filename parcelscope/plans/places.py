@@ -9,6 +9,7 @@ from parcelscope.operators import clusters
 from parcelscope.operators.levels import quantile_effects
 from parcelscope.operators.panel import yearly_value_change
 from parcelscope.operators.quantiles import exact_median
+from parcelscope.operators.skyline import undominated
 from parcelscope.operators.spelling import place_misspelt
 from parcelscope.plans.location import located, unmatched_properties
 from parcelscope.plans.market import station_observations
@@ -54,3 +55,13 @@ def station_effect_by_value_level(spark: SparkSession, data_dir: str) -> DataFra
     """Effect of station distance and construction year on log value among cheap and dear homes."""
     found = quantile_effects(station_observations(spark, data_dir), "log_price", "distance", "year_built", "fsa")
     return found.withColumnRenamed("year_built_effect", "year_effect")
+
+
+def undominated_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties that no other beats on value, construction year and distance to a station.
+
+    A short list for buyers: whatever weighs most for them, their best choice is in it.
+    """
+    return undominated(station_observations(spark, data_dir).select(
+        "pid", "fsa", "price_2023", F.col("year_built").cast("int").alias("year_built"), "distance"),
+        ["price_2023", "distance"], ["year_built"])

@@ -121,3 +121,17 @@ def test_model_outputs_agree(spark):
     assert r2["n_valid"] == len(holdout) and r2["n_train"] == len(predict) - len(holdout)
     importance = forecast.forest_feature_importance(spark, data_dir()).collect()
     assert sum(r["importance"] for r in importance) == pytest.approx(1.0)
+
+
+def test_forecast_ranges_hold_as_often_as_asked(spark):
+    holdout = forecast.holdout_predictions(spark, data_dir()).collect()
+    errors = sorted(abs(math.log(r["prediction"] / r["truth"])) for r in holdout if r["truth"] > 0)
+    for coverage in (0.5, 0.9):
+        width = errors[math.ceil(round(coverage * (len(errors) + 1), 9)) - 1]
+        rows = forecast.forecast_ranges_2024(spark, data_dir(), coverage).collect()
+        assert len(rows) == forecast.forest_forecast_2024(spark, data_dir()).count()
+        for r in rows:
+            assert r["high"] == pytest.approx(r["prediction_2024"] * math.exp(width))
+            assert r["low"] == pytest.approx(r["prediction_2024"] / math.exp(width))
+            assert r["inside"] == (None if r["outcome"] is None else r["low"] <= r["outcome"] <= r["high"])
+    assert all(r["low"] is None for r in forecast.forecast_ranges_2024(spark, data_dir(), 1.0).collect())

@@ -8,7 +8,8 @@ import pytest
 
 from parcelscope.operators import clusters
 from parcelscope.operators.comparables import nearest_of_age
-from parcelscope.operators.quantiles import least_with_share_below
+from parcelscope.operators.quantiles import least_with_share_below, value_at_rank
+from parcelscope.operators.skyline import undominated
 from parcelscope.operators.spelling import place_misspelt
 from parcelscope.plans import places
 from tests.conftest import data_root
@@ -141,6 +142,8 @@ def test_least_value_with_a_share_below(spark):
         want = min((v for v in known if sum(o < v for o in known) >= 0.5 * len(known)), default=None)
         df = spark.createDataFrame([(v,) for v in values], "v double")
         assert least_with_share_below(df, "v", 50) == want
+        for rank in (1, len(known) // 2 + 1, len(known)):
+            assert value_at_rank(df, "v", rank, len(known)) == (sorted(known)[rank - 1] if known else None)
 
 
 def test_neighbours_with_a_far_outlier(spark):
@@ -164,3 +167,17 @@ def test_jobs_over_a_delivery(spark):
     assert row["n"] > 100 and -1 < row["moran_i"] < 1 and 0 <= row["p"] <= 1
     for district in places.growth_districts(spark, folder).collect():
         assert district["properties"] >= district["cores"] > 0
+
+
+@pytest.mark.parametrize("block", [7, 50_000])
+def test_undominated_rows_match_all_pairs(spark, block):
+    rng = random.Random(9)
+    rows = [(i, rng.randrange(40), rng.randrange(40), round(rng.random(), 1)) for i in range(900)]
+    rows += [(1000, *rows[0][1:]), (1001, None, 0, 0.0)]
+    df = spark.createDataFrame(rows, "pid int, price int, built int, far double").repartition(5)
+    got = sorted(r["pid"] for r in undominated(df, ["price", "far"], ["built"], block).collect())
+    known = [(p, a, -b, c) for p, a, b, c in rows if a is not None]
+    want = [p for p, *own in known if not any(
+        all(x <= y for x, y in zip(other, own)) and other != own for _, *other in known)]
+    assert got == sorted(want)
+    assert undominated(df.limit(0), ["price"]).count() == 0
