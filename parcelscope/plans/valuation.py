@@ -41,7 +41,7 @@ def panel(spark: SparkSession, data_dir: str, drop_null_fsa: bool = True) -> Dat
 
 def valuation_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept 2023 assessment with its 2019-2022 values and carried values; stored."""
-    return write_table(panel(spark, data_dir), output_path(spark, data_dir, "valuation_panel"))
+    return panel(spark, data_dir)
 
 
 def carried_price_long(spark: SparkSession, data_dir: str) -> DataFrame:
