@@ -187,7 +187,7 @@ def nearest_site_grid(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     grouped minimum, and points are checkpointed between rounds.
     """
     spark = points.sparkSession
-    keyed = points.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    keyed = materialize(points.withColumn("_row", F.monotonically_increasing_id()))
     la, lo = F.col(lat), F.col(lon)
     located = keyed.where((F.abs(la) < float("inf")) & (F.abs(lo) < float("inf"))).select(
         "_row", la.alias("_lat"), lo.alias("_lon"))
@@ -215,11 +215,11 @@ def nearest_site_grid(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
                     planar_distance(F.col("_lat"), F.col("_lon"), F.col("_slat"), F.col("_slon"))
                     .alias("distance"), F.col("station_id"))).alias("_best"))
             settled = found if last else found.where(F.col("_best.distance") < size)
-            settled = settled.checkpoint()
+            settled = materialize(settled)
             best_parts.append(settled)
             if last:
                 break
-            pending = pending.join(settled.select("_row"), "_row", "left_anti").checkpoint()
+            pending = materialize(pending.join(settled.select("_row"), "_row", "left_anti"))
             if pending.isEmpty():
                 break
             size *= growth
