@@ -11,8 +11,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from parcelscope.llm import (
@@ -192,6 +194,51 @@ def test_pieces_are_the_best_segmentation():
         assert sum(gain[i] for i in ids.tolist()) == best[-1]
 
 
+def unigram_model(path, scores):
+    """Write a model of the given pieces that segments by the sum of their scores."""
+    model = sentencepiece_model_pb2.ModelProto()
+    for piece, score in {"<unk>": 0.0, "<s>": 0.0, "</s>": 0.0, **scores}.items():
+        kind = {"<unk>": 2, "<s>": 3, "</s>": 3}.get(piece, 1)
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.trainer_spec.model_type = 1
+    model.normalizer_spec.name = "identity"
+    model.normalizer_spec.remove_extra_whitespaces = False
+    with open(path, "wb") as file:
+        file.write(model.SerializeToString())
+    return path
+
+
+@pytest.mark.parametrize("spaced", [True, False])
+def test_pieces_equal_those_of_the_library(spark, scratch_dir, spaced):
+    draw = random.Random(5)
+    # Powers of two, so that no two sums are equal by chance of rounding.
+    scores = {"▁": -2.5, "▁a": -3.25}
+    while len(scores) < 60:
+        piece = "".join(draw.choice("abcd日本") for _ in range(draw.choice([1, 2, 2, 3, 4, 6])))
+        scores.setdefault(piece, -1 - draw.randrange(1 << 16) / (1 << 13))
+    own = unigram_model(f"{scratch_dir}/own.model", scores)
+    letters = "abcd日本?!é" + "  " * spaced
+    texts = ["".join(draw.choice(letters) for _ in range(size)) for size in [*range(60), 700, 9000]]
+    texts += ["??", "a??b", "é é", "ab" * 500, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(pieces.encode(docs, pieces.load_pieces(own)))
+    library = sentencepiece.SentencePieceProcessor(model_file=own)
+    for i, text in enumerate(texts):
+        assert list(found[i]["token_ids"]) == library.encode(text or ""), text
+
+
+def test_long_words_segment_alike_in_blocks(monkeypatch):
+    own = vocabulary()
+    draw = random.Random(3)
+    words = ["▁" + "".join(draw.choice(letters) for _ in range(size))
+             for letters in ("etaoin", "日本語の一人") for size in (31, 32, 33, 400, 1000)]
+    whole, starts = pieces.encode_words(words, own)
+    monkeypatch.setattr(pieces, "TOGETHER", 50)
+    monkeypatch.setattr(pieces, "LONG", 10)
+    parts, again = pieces.encode_words(words, own)
+    assert parts.tolist() == whole.tolist() and again.tolist() == starts.tolist()
+
+
 def test_pieces_decode_to_the_text(docs):
     own = vocabulary()
     back = by_id(pieces.decode(pieces.encode(docs, own), own))
