@@ -2,9 +2,10 @@
 
 Every text gets a 64-bit fingerprint from the hashes of its word shingles.
 Distinct fingerprints are laid out in tiles by the population counts of their
-two halves. Two fingerprints within a distance of ``radius`` bits cannot differ
-by more than ``radius`` in these counts, so only tiles that close are compared,
-each pair of tiles in a task of its own with exclusive-or and bit counts.
+four quarters. Two fingerprints within a distance of ``radius`` bits cannot
+differ by more than ``radius`` in the sum of these counts, so only tiles that
+close, about one pair in sixty, are sent to a task and compared there with
+exclusive-or and bit counts.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ def fingerprints(docs: DataFrame, width: int, id_col: str, text_col: str) -> Dat
 def close_pairs(left: np.ndarray, right: np.ndarray, radius: int,
                 same: bool) -> Iterator[tuple[int, int]]:
     """Positions of fingerprints at most ``radius`` bits apart; of one tile, each pair once."""
+    # Unsigned, since numpy counts the bits of a negative number's absolute value.
+    left, right = left.view(np.uint64), right.view(np.uint64)
     rows = max(1, BLOCK // max(1, len(right)))
     for start in range(0, len(left), rows):
         apart = np.bitwise_count(left[start:start + rows, None] ^ right[None, :])
@@ -90,35 +93,40 @@ def spanning_links(a: np.ndarray, b: np.ndarray, a_ids: np.ndarray, b_ids: np.nd
     return links
 
 
+def steps_within(radius: int, base: int) -> list[int]:
+    """From a cell to all whose four counts differ by ``radius`` in sum, one of each two opposites."""
+    steps = {0: 0}  # and by how much the counts differ
+    for k in range(4):
+        steps = {step + by * base ** k: far + abs(by) for step, far in steps.items()
+                 for by in range(far - radius, radius - far + 1)}
+    return sorted(step for step in steps if step >= 0)
+
+
 def linked_classes(classes: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` between the ids of close fingerprints (``fingerprint``, ``id``).
 
     No two rows have the same fingerprint. Within a pair of tiles, links that
     would close a circle are left out; what is connected stays so.
     """
-    high = F.bit_count(F.shiftrightunsigned("fingerprint", 32)).cast("int")
-    placed = classes.select("fingerprint", "id", high.alias("high"),
-                            (F.bit_count("fingerprint") - high).cast("int").alias("low"))
-    # At most 33 x 33 rows.
-    parts = placed.groupBy("high", "low").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    base = 17 + 2 * radius  # so that no two cells, even with a step outside, have the same number
+    quarters = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(0xFFFF)) * base ** k
+                for k in range(4)]
+    placed = classes.select("fingerprint", "id", sum(quarters[1:], quarters[0]).cast("int").alias("cell"))
+    # At most 17 ** 4 rows.
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     tiles = written(
-        placed.join(F.broadcast(parts), ["high", "low"])
-        .groupBy("high", "low", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
+        placed.join(F.broadcast(parts), "cell")
+        .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
         .agg(F.collect_list(F.struct("fingerprint", "id")).alias("rows"))
-        .select("high", "low", "part", F.col("rows.fingerprint").alias("prints"),
+        .select("cell", "part", F.col("rows.fingerprint").alias("prints"),
                 F.col("rows.id").alias("ids")), "tiles")
-    # Each pair of cells once: the offsets that come first are left to the other side.
-    steps = [(h, w) for h in range(radius + 1) for w in range(-radius, radius + 1)
-             if h + abs(w) <= radius and (h, w) >= (0, 0)]
-    offsets = F.array(*[F.struct(F.lit(h).alias("h"), F.lit(w).alias("w")) for h, w in steps])
-    left = (tiles.withColumn("step", F.explode(offsets))
+    left = (tiles.withColumn("step", F.explode(F.array(*map(F.lit, steps_within(radius, base)))))
             .select(F.col("part").alias("a_part"), F.col("prints").alias("a_prints"),
-                    F.col("ids").alias("a_ids"), (F.col("high") + F.col("step.h")).alias("high"),
-                    (F.col("low") + F.col("step.w")).alias("low"),
-                    ((F.col("step.h") == 0) & (F.col("step.w") == 0)).alias("own")))
-    pairs = (left.join(tiles, ["high", "low"]).filter("not own or a_part <= part")
+                    F.col("ids").alias("a_ids"), (F.col("cell") + F.col("step")).alias("cell"),
+                    (F.col("step") == 0).alias("own")))
+    pairs = (left.join(tiles, "cell").filter("not own or a_part <= part")
              .withColumn("same", F.expr("own and a_part = part"))
-             .withColumn("task", F.xxhash64("high", "low", "part", "a_part", F.col("a_ids")[0]))
+             .withColumn("task", F.xxhash64("cell", "part", "a_part", F.col("a_ids")[0]))
              .select("task", "same", "a_prints", "a_ids", "prints", "ids").repartition("task"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

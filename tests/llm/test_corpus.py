@@ -159,6 +159,35 @@ def test_simhash_bits_and_links_match_brute_force(spark, docs):
     assert simhash.keep_one_each(rows).count() == len(set(top))
 
 
+def test_links_of_fingerprints_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 20)  # so that cells are split
+    draw = random.Random(4)
+    centres = [draw.getrandbits(64) for _ in range(60)] + [0, (1 << 64) - 1]
+    prints = {c ^ sum(1 << b for b in draw.sample(range(64), k)) for c in centres
+              for k in (0, 1, 1, 2, 3, 4, 5, 6)} | {1 << b for b in range(64)}
+    signed = sorted(p - (p >> 63 << 64) for p in prints)
+    classes = spark.createDataFrame([(p, i) for i, p in enumerate(signed)], "fingerprint long, id long")
+    for radius in (0, 2, 3):
+        lowest = list(range(len(signed)))
+        pairs = [(i, j) for i, p in enumerate(signed) for j, q in enumerate(signed[:i])
+                 if ((p ^ q) & (1 << 64) - 1).bit_count() <= radius]
+        links = simhash.linked_classes(classes, radius).collect()
+        assert {(max(r), min(r)) for r in links} <= set(pairs)
+
+        def roots(edges):
+            above = lowest[:]
+            changed = True
+            while changed:
+                changed = False
+                for i, j in edges:
+                    low = min(above[i], above[j])
+                    changed |= above[i] != low or above[j] != low
+                    above[i] = above[j] = low
+            return above
+
+        assert roots(links) == roots(pairs)
+
+
 def test_languages_and_spans(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ba", "ku", "lo"], "bb": ["strim", "grex", "volk"], "cc": ["жу", "ша", "ми"]}
