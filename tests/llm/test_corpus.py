@@ -240,7 +240,7 @@ def unigram_model(path, scores):
 @pytest.mark.parametrize("spaced", [True, False])
 def test_pieces_equal_those_of_the_library(spark, scratch_dir, spaced):
     draw = random.Random(5)
-    # Powers of two, so that no two sums are equal by chance of rounding.
+    # Multiples of 1/8192, so that sums are exact.
     scores = {"▁": -2.5, "▁a": -3.25}
     while len(scores) < 60:
         piece = "".join(draw.choice("abcd日本") for _ in range(draw.choice([1, 2, 2, 3, 4, 6])))
