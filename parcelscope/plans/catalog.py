@@ -101,6 +101,7 @@ JOBS: dict[str, Job] = {
     "strata_building_history": market.strata_building_history,
     "interpolate_addresses": market.interpolate_addresses,
     "appraise_by_comparables": market.appraise_by_comparables,
+    "area_median_confidence": market.area_median_confidence,
     "station_premium_model": market.station_premium_model,
     # Places and records over time
     "place_misspelt_addresses": places.place_misspelt_addresses,

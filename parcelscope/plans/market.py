@@ -11,6 +11,7 @@ from parcelscope.operators import geo as G
 from parcelscope.operators import index, market
 from parcelscope.operators import stats as S
 from parcelscope.operators.comparables import appraise
+from parcelscope.operators.confidence import median_ranges
 from parcelscope.operators.interpolation import interpolate
 from parcelscope.operators.panel import yearly_value_change
 from parcelscope.operators.quantiles import exact_median
@@ -78,6 +79,12 @@ def appraise_by_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     return appraise(materialize(priced.join(placed, "pid").select("pid", "price", "built", "at.*")))
 
 
+def area_median_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median 2023 value per postal area with a 95% range that allows for large buildings."""
+    return median_ranges(panel(spark, data_dir), "fsa", ["to_civic_number", "street_name"], "price_2023") \
+        .withColumnRenamed("clusters", "addresses")
+
+
 def station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log value, station distance, construction year and area of every located, priced property."""
     full = materialize(panel(spark, data_dir, drop_null_fsa=False))
