@@ -65,16 +65,26 @@ def attribute_history(tax: DataFrame) -> DataFrame:
         tax.where("pid is not null and report_year is not null")
         .select("pid", "report_year", *[known(name).alias(name) for name in names])
         .repartition("pid").groupBy("pid", "report_year").agg(*[F.min(name).alias(name) for name in names]))
-    long = yearly.select("pid", "report_year", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value")) for name in names]))).where(
-        "value is not null")
-    by_year = Window.partitionBy("pid", "attribute").orderBy("report_year")
-    runs = long.withColumn("previous_value", F.lag("value").over(by_year)).withColumn(
-        "run", F.count_if(~F.col("value").eqNullSafe(F.col("previous_value"))).over(by_year))
-    return runs.groupBy("pid", "attribute", "run").agg(
-        F.min("report_year").alias("first_year"), F.max("report_year").alias("last_year"),
-        F.min("value").alias("value"), F.min_by("previous_value", "report_year").alias("previous_value")
-    ).drop("run")
+    by_year = Window.partitionBy("pid").orderBy("report_year")
+    earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
+    ever = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def held(name: str) -> Column:
+        year = F.when(F.col(name).isNotNull(), F.col("report_year"))
+        return F.struct(
+            F.lit(name).alias("attribute"), F.col(name).alias("value"),
+            F.last(name, ignorenulls=True).over(earlier).alias("previous_value"),
+            F.last(year, ignorenulls=True).over(earlier).alias("previous_year"),
+            F.max(year).over(ever).alias("latest_year"))
+
+    # All attributes of a year stay in one row until only the years of a change are left, so
+    # the years are sorted once and not once more for each attribute.
+    changes = yearly.select("pid", F.col("report_year").alias("first_year"), F.array(*map(held, names)).alias("held")).select(
+        "pid", "first_year", F.inline("held")).where("value is not null and not value <=> previous_value")
+    # A run ends with the last known year before the next change.
+    following = F.lead("previous_year").over(Window.partitionBy("pid", "attribute").orderBy("first_year"))
+    return changes.select("pid", "attribute", "first_year", F.coalesce(following, "latest_year").alias("last_year"),
+                          "value", "previous_value")
 
 
 def value_and_tax(tax: DataFrame) -> DataFrame:

@@ -29,6 +29,18 @@ def test_histories_rebuild_every_year(spark):
         assert [h["value"] for h in own] == [r["value"]]
 
 
+def test_histories_sort_years_once_for_all_attributes(spark, capsys):
+    values = ["rs-1", None, "RS-1 ", "RT-5", "", "RS-1", None]
+    runs = history.attribute_history(report(spark, *[
+        dict(pid="a", report_year=2018 + k, zoning_district=v, year_built=1990) for k, v in enumerate(values)]))
+    runs.explain()
+    # The years, then the changes alone.
+    assert capsys.readouterr().out.count(" Sort [") == 2
+    assert sorted(map(tuple, runs.collect())) == [
+        ("a", "year_built", 2018, 2024, "1990", None), ("a", "zoning_district", 2018, 2020, "RS-1", None),
+        ("a", "zoning_district", 2021, 2021, "RT-5", "RS-1"), ("a", "zoning_district", 2023, 2023, "RS-1", "RT-5")]
+
+
 def test_settling_by_the_next_report(spark):
     tax = report(
         spark, dict(pid="a", report_year=2020, current_land_value=5, current_improvement_value=1),
