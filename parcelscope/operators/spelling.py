@@ -62,7 +62,9 @@ def place_misspelt(rows: DataFrame, points: DataFrame) -> DataFrame:
     rows = rows.where("civic_number <> 0 and street_name is not null").withColumn(
         "words", street_words(clean_street("street_name")))
     asked = rows.select("civic_number", "words").distinct()
-    same = asked.join(sites.withColumn("words", F.col("found")), ["civic_number", "words"]).select(
+    # Forms outnumber their sites many times, more than the planner allows for, so no side
+    # of these joins may be broadcast, however small it looks.
+    same = asked.join(sites.withColumn("words", F.col("found")).hint("merge"), ["civic_number", "words"]).select(
         "civic_number", "words", F.lit(0).alias("errors"), "found", "at")
 
     def keyed(side: DataFrame, words: str, name: str) -> DataFrame:
@@ -71,7 +73,7 @@ def place_misspelt(rows: DataFrame, points: DataFrame) -> DataFrame:
             F.explode("key.forms").alias("form"))
 
     close = (
-        keyed(asked, "words", "word").join(keyed(sites, "found", "other"), ["civic_number", "others", "form"])
+        keyed(asked, "words", "word").join(keyed(sites, "found", "other").hint("merge"), ["civic_number", "others", "form"])
         .where(one_error_apart(F.col("word"), F.col("other")))
         .select("civic_number", "words", F.lit(1).alias("errors"), "found", "at"))
     fewest = same.unionByName(close).groupBy("civic_number", "words", "errors").agg(

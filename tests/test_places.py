@@ -12,6 +12,7 @@ from parcelscope.operators.quantiles import least_with_share_below, value_at_ran
 from parcelscope.operators.skyline import undominated
 from parcelscope.operators.spelling import place_misspelt
 from parcelscope.plans import places
+from parcelscope.sources.tables import Inputs
 from tests.conftest import data_root
 
 
@@ -74,6 +75,14 @@ def test_misspelt_streets_match_all_pairs(spark):
     assert got == sorted(want, key=repr) and {w[3] for w in want} == {0, 1}
 
 
+def test_misspelt_streets_are_never_broadcast(spark, capsys):
+    # The register looks small, but its forms are not.
+    rows = spark.createDataFrame([("a", 1, "OAKHILL ST")], "pid string, civic_number int, street_name string")
+    place_misspelt(rows, Inputs(spark, f"{data_root()}/odd").address_points()).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def near_weights(points, k):
     weights = np.zeros((len(points), len(points)))
     for i, (lat, lon) in enumerate(points):
