@@ -31,6 +31,9 @@ INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 UNKNOWN_PENALTY = 10.0
 #: Characters that advance together at most.
 TOGETHER = 1 << 17
+#: Bytes of text encoded at once, and texts decoded at once: several workers share a machine's memory.
+TEXT_BYTES = 2 << 20
+TEXTS = 1000
 #: Words with more characters are first cut where no piece reaches across.
 LONG = 32
 #: Leading bits of a hash that say whether any piece may have it.
@@ -242,7 +245,7 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id",
     have no ids. Other columns of ``docs`` are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, TEXT_BYTES):
             texts = batch.column(1)
             words, codes, starts = coded(cut_words(texts))
             flat, own = encode_words([SPACE + w for w in words.to_pylist()], pieces)
@@ -269,7 +272,7 @@ def decode(tokens: DataFrame, pieces: Pieces, id_col: str = "doc_id") -> DataFra
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = pa.array(pieces.texts, pa.large_binary())
-        for batch in batches:
+        for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
             lists = batch.column(1)
             bytes_of = spelled.take(lists.flatten())
             starts = offsets(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())

@@ -7,6 +7,7 @@ columns named like an operator's own.
 import os
 import random
 import zlib
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -275,6 +276,19 @@ def test_pieces_decode_to_the_text(docs):
     assert list(back[0]["token_ids"]) == []
 
 
+def test_pieces_take_few_texts_at_once():
+    own, docs = vocabulary(), MagicMock()
+    pieces.encode(docs, own)
+    pieces.decode(docs, own)
+    encode, decode = (call.args[0] for call in docs.select.return_value.mapInArrow.call_args_list)
+    texts = ["one more line " * 150] * 2500
+    tokens = list(encode([pa.RecordBatch.from_pydict({"id": range(2500), "text": texts})]))
+    back = list(decode([pa.RecordBatch.from_pydict({
+        "id": range(2500), "token_ids": pa.concat_arrays([t.column(1) for t in tokens])})]))
+    assert len(tokens) == 3 and [b.num_rows for b in back] == [1000, 1000, 500]
+    assert [t for b in back for t in b.column(1).to_pylist()] == texts
+
+
 def test_token_files_answer_like_a_list(spark, scratch_dir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
